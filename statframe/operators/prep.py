@@ -134,8 +134,17 @@ def value_filter_condition(df: DataFrame, col: str, value, keep: bool = True) ->
     f = _field(df, col)
     if f is None:
         raise ValueError(f"unknown column: {col}")
-    lit = F.lit(value).cast(f.dataType)
     c = F.col(f"`{col}`")
+    if isinstance(f.dataType, T.NumericType):
+        # Compare as numbers: "1.0" equals 1 in an integer column.
+        num = float(value)
+        if num.is_integer() and not isinstance(f.dataType, _FLOATING):
+            lit = F.lit(int(num))
+        else:
+            lit = F.lit(num)
+            c = c.cast("double")
+    else:
+        lit = F.lit(value).cast(f.dataType)
     cond = (c == lit) if keep else (c != lit)
     return c.isNotNull() & F.coalesce(cond, F.lit(False))
 

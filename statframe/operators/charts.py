@@ -53,32 +53,32 @@ def boxplot_stats(df: DataFrame, y: str, by: list[str] | tuple = (),
     """Box statistics per group and the outlying rows.
 
     Type-7 quartiles; whiskers at the most extreme values within 1.5·IQR of
-    the box; outliers are values beyond the whiskers.  Returns
-    (boxes, outliers) where outliers lists ``by..., id_col, y``.
+    the box; outliers are values beyond the whiskers.  Boxes come from the
+    distinct-value table alone (one read of the rows); the outlier listing is
+    a separate, lazy pass.  Returns (boxes, outliers) where outliers lists
+    ``by..., id_col, y``.
     """
     by = list(by)
     data = filter_finite(df, y)
-    quart = quantiles_from_ranks(value_ranks(data, y, by), y, [0.25, 0.5, 0.75], by,
-                                 ["q1", "median", "q3"])
+    ranks = value_ranks(data, y, by)
+    quart = quantiles_from_ranks(ranks, y, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(*by, "n", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    # Fences are one row per group; broadcast joins keep the big side in place.
-    hint = "broadcast" if not by or len(by) <= 2 else None
-    tagged = null_safe_join(data, fences.select(*by, "_lo", "_hi"), by, hint=hint) if by else \
-        data.join(F.broadcast(fences.select("_lo", "_hi")))
+    # Fences are one row per group, broadcast to the distinct values.
+    tagged = (null_safe_join(ranks, fences.select(*by, "_lo", "_hi"), by, hint="broadcast") if by
+              else ranks.join(F.broadcast(fences.select("_lo", "_hi"))))
     v = F.col(y)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    whisk = (tagged.groupBy(*by).agg(F.min(F.when(inside, v)).alias("whisker_low"),
-                                     F.max(F.when(inside, v)).alias("whisker_high"),
-                                     F.count_if(~inside).alias("n_outliers"))
-             if by else tagged.agg(F.min(F.when(inside, v)).alias("whisker_low"),
-                                   F.max(F.when(inside, v)).alias("whisker_high"),
-                                   F.count_if(~inside).alias("n_outliers")))
+    aggs = [F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
+            F.sum(F.when(~inside, F.col("cnt")).otherwise(F.lit(0))).cast("long").alias("n_outliers")]
+    whisk = tagged.groupBy(*by).agg(*aggs) if by else tagged.agg(*aggs)
     boxes = (null_safe_join(fences, whisk, by) if by else fences.join(whisk))
     boxes = boxes.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
     keep = [c for c in [id_col] if c]
-    outliers = tagged.filter(~inside).select(*by, *keep, y)
+    rows = (null_safe_join(data, fences.select(*by, "_lo", "_hi"), by, hint="broadcast") if by
+            else data.join(F.broadcast(fences.select("_lo", "_hi"))))
+    outliers = rows.filter((F.col(y) < F.col("_lo")) | (F.col(y) > F.col("_hi"))).select(*by, *keep, y)
     return boxes, outliers
 
 
@@ -100,7 +100,13 @@ def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512,
     step = (hi - lo) / (points - 1) if points > 1 else 0.0
     ranks = value_ranks(data, "_x", by)
     quart = quantiles_from_ranks(ranks, "_x", [0.25, 0.75], by, ["q1", "q3"])
-    mom = data.groupBy(*by).agg(F.stddev_samp("_x").alias("sd"))
+    # Sample sd from the distinct values, shifted by the group minimum for accuracy.
+    lo_g = ranks.groupBy(*by).agg(F.min("_x").alias("_m0")) if by else ranks.agg(F.min("_x").alias("_m0"))
+    shifted = (null_safe_join(ranks, lo_g, by, hint="broadcast") if by else ranks.join(F.broadcast(lo_g)))
+    d = F.col("_x") - F.col("_m0")
+    s1, s2, c = F.sum(F.col("cnt") * d), F.sum(F.col("cnt") * d * d), F.sum("cnt")
+    sd = F.sqrt(F.greatest((s2 - s1 * s1 / c) / (c - 1), F.lit(0.0))).alias("sd")
+    mom = shifted.groupBy(*by).agg(sd) if by else shifted.agg(sd)
     stats = (null_safe_join(quart, mom, by) if by else quart.join(mom)).filter(F.col("n") >= 2)
     iqr = (F.col("q3") - F.col("q1")) / F.lit(1.34)
     sd = F.col("sd")

@@ -83,10 +83,12 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None,
                 "q3 double, max double")
     long = long_numeric(df, columns, by)
     keys = by + ["column"]
-    basic = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min"),
-                                    F.avg("value").alias("mean"), F.max("value").alias("max"))
-    quart = quantiles_from_ranks(value_ranks(long, "value", keys), "value", SUMMARY_PROBS, keys,
-                                 ["q1", "median", "q3"]).drop("n")
+    # Everything comes from the distinct-value table, so the rows are read once.
+    ranks = value_ranks(long, "value", keys)
+    basic = ranks.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.min("value").alias("min"),
+                                     (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
+                                     F.max("value").alias("max"))
+    quart = quantiles_from_ranks(ranks, "value", SUMMARY_PROBS, keys, ["q1", "median", "q3"]).drop("n")
     out = null_safe_join(basic, quart, keys, "left")
     return out.select(*keys, "n", "min", "q1", "median", "mean", "q3", "max")
 

@@ -64,13 +64,18 @@ def _cut_points(vc: DataFrame, value: str, by: list[str], buckets: int,
 
 def value_ranks(df: DataFrame, value: str, by: list[str] | tuple = (),
                 weight: str | None = None, buckets: int | None = None,
-                bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                bucket_rows: int = BUCKET_ROWS, materialize: bool = True) -> DataFrame:
     """Distinct values per group with their counts and cumulative position.
 
     Returns ``by..., value, cnt, below, n`` where ``below`` counts the group's
     rows with a smaller value and ``n`` is the group's row count.  With
     ``weight``, each input row counts that many times (pre-aggregated input).
     Rows whose value is null are ignored; callers drop NaN first.
+
+    The distinct-value table is checkpointed to the shared checkpoint folder
+    (``materialize``), so the input is read once however many times the cut
+    points, windows and offsets use it, and a lost executor does not force a
+    re-read of the source.
     """
     by = list(by)
     spark = df.sparkSession
@@ -78,6 +83,9 @@ def value_ranks(df: DataFrame, value: str, by: list[str] | tuple = (),
     cnt = F.sum(weight) if weight else F.count(F.lit(1))
     vc = (df.filter(F.col(value).isNotNull())
           .groupBy(*by, value).agg(cnt.cast("long").alias("cnt")))
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        vc = vc.checkpoint(eager=True)
     cuts = _cut_points(vc, value, by, buckets, bucket_rows)
     x = F.col(value).cast("double")
     if not cuts:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.rules import label_by_rules, rules_from_table
+from statframe.plans.catalogue import CLASSIFIED_SQL
 from statframe.plans.common import prepared
 from statframe.session import output_path
 from statframe.sources import tables
@@ -62,6 +63,11 @@ def stream_dedup_submissions(spark: SparkSession, data_dir: str, table: str | No
     return dedup.read_deduplicated(spark, path, LANDINGS_COLUMNS)
 
 
+MONTHLY_SUBMISSION_COUNTS_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT date_trunc('month', submitted_at) AS month, scientific_type, count(*)::BIGINT AS n,
+  count(DISTINCT id)::BIGINT AS n_ids FROM classified GROUP BY 1, 2"""
+
+
 def monthly_submission_counts(spark: SparkSession, data_dir: str, table: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """Submissions and distinct ids per calendar month and scientific type, from a stream."""

@@ -1,30 +1,40 @@
 """Append-only catalogue table with exact repeats removed, fed by a stream.
 
 Submissions that are equal in (id, submitted_at) are copies of one row, so
-that pair is the dedup key.  Each micro-batch drops repeats within itself,
-anti-joins the table's rows of the same ids, and appends the rest under a
-folder named by the batch id.  A replayed batch first removes its own folder
-from the earlier attempt, so a restart never appends twice.
+that pair is the dedup key.  The table is partitioned by batch id and by a
+hash bucket of id.  Each micro-batch drops repeats within itself, reads only
+the table's buckets that its ids fall in (partition pruning), anti-joins on
+the key and appends the rest under its own batch folder.  A replayed batch
+overwrites its folder from the earlier attempt, so a restart never appends
+twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 KEY = ["id", "submitted_at"]
+BUCKETS = 64
+
+
+def _bucket():
+    return F.pmod(F.xxhash64(F.col("id")), F.lit(BUCKETS)).cast("int")
 
 
 def append_new(batch: DataFrame, table_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(KEY)
+    fresh = batch.dropDuplicates(KEY).withColumn("id_bucket", _bucket())
     try:
         existing = spark.read.parquet(table_path)
-        existing = existing.filter(existing["batch_id"] != batch_id).select(*KEY)
-        fresh = fresh.join(existing, KEY, "left_anti")
+        touched = [r[0] for r in fresh.select("id_bucket").distinct().collect()]  # at most BUCKETS values
+        existing = existing.filter((F.col("batch_id") != batch_id) & F.col("id_bucket").isin(touched))
+        fresh = fresh.join(existing.select(*KEY), KEY, "left_anti")
     except AnalysisException:
         pass
-    fresh.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+    (fresh.write.mode("overwrite").partitionBy("id_bucket")
+     .parquet(f"{table_path}/batch_id={batch_id}"))
 
 
 def stream_dedup(spark: SparkSession, source_dir: str, schema, table_path: str, checkpoint: str,

@@ -45,3 +45,17 @@ def test_upsert_is_idempotent_and_order_free(spark):
     upsert.merge_latest(df, path, n_buckets=4)
     got = {r["id"]: (r["name"], r["mass_g"]) for r in upsert.read_current(spark, path, df.columns).collect()}
     assert got == {1: ("a2", 2.0), 2: ("b", 3.0), 3: ("c", 4.0)}
+
+
+def test_dedup_replay_and_later_batches(spark):
+    from statframe.streaming import dedup
+    rows = [("a", 1, "2020-01-01 00:00:00"), ("a", 1, "2020-01-01 00:00:00"), ("b", 1, "2021-01-01 00:00:00"),
+            ("c", 2, "2020-01-01 00:00:00")]
+    df = spark.createDataFrame(rows, "name string, id bigint, submitted_at string") \
+        .withColumn("submitted_at", F.to_timestamp("submitted_at"))
+    path = output_path(spark, "test_dedup", unique=True)
+    dedup.append_new(df, path, 0)
+    dedup.append_new(df, path, 0)  # a replay of batch 0 replaces its own output
+    dedup.append_new(df.filter("id = 2"), path, 1)  # a later batch repeating a stored row adds nothing
+    got = sorted((r["name"], r["id"]) for r in dedup.read_deduplicated(spark, path, ["name", "id"]).collect())
+    assert got == [("a", 1), ("b", 1), ("c", 2)]

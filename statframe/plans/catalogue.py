@@ -10,7 +10,7 @@ from statframe.functions.rules import label_by_rules, rules_from_table
 from statframe.operators import describe, prep
 from statframe.plans.common import cleaned, log, prepared, with_log_mass, write_and_read
 from statframe.session import output_path
-from statframe.sources import tables
+from statframe.sources import csv, tables
 from statframe.sources.tables import LANDINGS_COLUMNS
 
 # Rule labels in SQL, for reference queries over the same tables.
@@ -255,3 +255,14 @@ def record_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         flags.append(F.when(differs, F.lit(c)))
     return g.select("id", "n_versions", "first_submitted", "last_submitted",
                     F.array_compact(F.array(*flags)).alias("changed"))
+
+
+EXPORT_CATALOGUE_CSV_SQL = "SELECT * FROM landings"
+
+
+def export_catalogue_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the catalogue as a headered CSV folder (NA for missing) and read it back."""
+    l = tables.landings(spark, data_dir)
+    path = output or output_path(spark, "catalogue_csv")
+    csv.write_csv(l, path)
+    return csv.read_csv(spark, path, l.schema)

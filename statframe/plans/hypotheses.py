@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.operators import charts, describe, inference, ordering, prep
+from statframe.operators import charts, concordance, describe, inference, ordering, prep
 from statframe.plans.common import prepared
 from statframe.sources import tables
 
@@ -134,6 +134,6 @@ def mass_year_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     df = prepared(spark, data_dir)
     parts = [describe.corr_pearson(df, "year", "mass_g_log10").withColumn("method", F.lit("pearson")),
              describe.corr_spearman(df, "year", "mass_g_log10").withColumn("method", F.lit("spearman")),
-             inference.kendall_tau_b(df, "year", "mass_g_log10").withColumn("method", F.lit("kendall"))]
+             concordance.kendall_tau_b(df, "year", "mass_g_log10").withColumn("method", F.lit("kendall"))]
     return describe.union_all(parts).select("method", "n", "estimate")
 

@@ -4,7 +4,7 @@ import math
 import numpy as np
 
 from statframe.functions import distributions as dist
-from statframe.operators import describe, inference
+from statframe.operators import concordance, describe, inference
 
 
 def _frame(spark, groups):
@@ -90,7 +90,7 @@ def test_correlations(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (2.0, 2.0), (3.0, 2.0)], "x double, y double")
     assert abs(describe.corr_pearson(df, "x", "y").collect()[0]["estimate"] - 0.5) < 1e-12
     assert abs(describe.corr_spearman(df, "x", "y").collect()[0]["estimate"] - 0.5) < 1e-12
-    assert abs(inference.kendall_tau_b(df, "x", "y").collect()[0]["estimate"] - 0.4) < 1e-12
+    assert abs(concordance.kendall_tau_b(df, "x", "y").collect()[0]["estimate"] - 0.4) < 1e-12
     const = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0)], "x double, y double")
     assert describe.corr_pearson(const, "x", "y").collect()[0]["estimate"] is None
 

@@ -55,10 +55,16 @@ def test_pair_counts_with_many_buckets(spark):
     rng = np.random.default_rng(5)
     data = [(int(g), float(v)) for g, v in zip(rng.integers(0, 4, 400), rng.integers(0, 50, 400))]
     df = spark.createDataFrame(data, "g int, v double")
-    pc = pair_counts(df, "v", "g", 4, cell_budget=40)  # forces many value buckets
     by = {g: [v for gg, v in data if gg == g] for g in range(4)}
-    for a, b in itertools.permutations(range(4), 2):
-        assert abs(pc.u[a, b] - _brute_u(by[a], by[b])) < 1e-9
+    # Small budgets force many value blocks and many chunks per block.
+    for cells, block in ((40, 10**9), (40, 30), (10**6, 25)):
+        pc = pair_counts(df, "v", "g", 4, cell_budget=cells, block_rows=block)
+        for a, b in itertools.permutations(range(4), 2):
+            assert abs(pc.u[a, b] - _brute_u(by[a], by[b])) < 1e-9
+            va, vb = np.array(by[a]), np.array(by[b])
+            t = np.unique(np.concatenate([va, vb]), return_counts=True)[1].astype(float)
+            assert abs(pc.ties[a, b] - np.sum(t ** 3 - t)) < 1e-9
+        assert list(pc.n) == [len(by[g]) for g in range(4)]
     assert F is not None
 
 

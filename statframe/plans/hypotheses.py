@@ -129,11 +129,23 @@ def log_mass_shapiro_wilk(spark: SparkSession, data_dir: str, n: int = 5000, see
     return res.join(F.broadcast(total)).withColumn("sampled", F.col("n_finite") > F.lit(n))
 
 
+def _correlations(df: DataFrame, x: str, y: str) -> DataFrame:
+    parts = [describe.corr_pearson(df, x, y).withColumn("method", F.lit("pearson")),
+             describe.corr_spearman(df, x, y).withColumn("method", F.lit("spearman")),
+             concordance.kendall_tau_b(df, x, y).withColumn("method", F.lit("kendall"))]
+    return describe.union_all(parts).select("method", "n", "estimate")
+
+
 def mass_year_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson, Spearman and Kendall tau-b correlation of year and log mass."""
-    df = prepared(spark, data_dir)
-    parts = [describe.corr_pearson(df, "year", "mass_g_log10").withColumn("method", F.lit("pearson")),
-             describe.corr_spearman(df, "year", "mass_g_log10").withColumn("method", F.lit("spearman")),
-             concordance.kendall_tau_b(df, "year", "mass_g_log10").withColumn("method", F.lit("kendall"))]
-    return describe.union_all(parts).select("method", "n", "estimate")
+    return _correlations(prepared(spark, data_dir), "year", "mass_g_log10")
+
+
+def latitude_mass_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson, Spearman and Kendall tau-b correlation of latitude and log mass.
+
+    Both columns are continuous, so Kendall's tau-b runs on the full grid of
+    distinct (latitude, log mass) points rather than on a few year levels.
+    """
+    return _correlations(prepared(spark, data_dir), "reclat", "mass_g_log10")
 

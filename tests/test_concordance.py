@@ -59,3 +59,20 @@ def test_kendall_grid_path_matches_brute_force(spark, strip_rows):
 def test_kendall_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0), (1.0, 3.0)], "x double, y double")
     assert concordance.kendall_tau_b(df, "x", "y").collect()[0]["estimate"] is None
+
+
+def test_latitude_mass_correlation_matches_brute_force(spark, data_root):
+    from statframe.plans import hypotheses
+    from statframe.plans.common import prepared
+
+    folder = f"{data_root}/sf0.001"
+    got = {r["method"]: r for r in hypotheses.latitude_mass_correlation(spark, folder).collect()}
+    pdf = prepared(spark, folder).select("reclat", "mass_g_log10").toPandas().dropna()
+    x, y = pdf["reclat"].to_numpy(), pdf["mass_g_log10"].to_numpy()
+    tau, _ = _brute_tau_b(x, y)
+    assert got["kendall"]["n"] == len(x)
+    assert got["kendall"]["estimate"] == pytest.approx(tau, rel=1e-12)
+    assert got["pearson"]["estimate"] == pytest.approx(np.corrcoef(x, y)[0, 1], rel=1e-9)
+    ranks = pdf.rank(method="average")
+    assert got["spearman"]["estimate"] == pytest.approx(
+        np.corrcoef(ranks["reclat"], ranks["mass_g_log10"])[0, 1], rel=1e-9)

@@ -66,7 +66,7 @@ def boxplot_stats(df: DataFrame, y: str, by: list[str] | tuple = (),
     fences = quart.select(*by, "n", "q1", "median", "q3",
                           (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
     # Fences are one row per group, broadcast to the distinct values.
-    tagged = (null_safe_join(ranks, fences.select(*by, "_lo", "_hi"), by, hint="broadcast") if by
+    tagged = (null_safe_join(ranks, fences.select(*by, "_lo", "_hi"), by) if by
               else ranks.join(F.broadcast(fences.select("_lo", "_hi"))))
     v = F.col(y)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
@@ -76,7 +76,7 @@ def boxplot_stats(df: DataFrame, y: str, by: list[str] | tuple = (),
     boxes = (null_safe_join(fences, whisk, by) if by else fences.join(whisk))
     boxes = boxes.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
     keep = [c for c in [id_col] if c]
-    rows = (null_safe_join(data, fences.select(*by, "_lo", "_hi"), by, hint="broadcast") if by
+    rows = (null_safe_join(data, fences.select(*by, "_lo", "_hi"), by) if by
             else data.join(F.broadcast(fences.select("_lo", "_hi"))))
     outliers = rows.filter((F.col(y) < F.col("_lo")) | (F.col(y) > F.col("_hi"))).select(*by, *keep, y)
     return boxes, outliers
@@ -102,7 +102,7 @@ def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512,
     quart = quantiles_from_ranks(ranks, "_x", [0.25, 0.75], by, ["q1", "q3"])
     # Sample sd from the distinct values, shifted by the group minimum for accuracy.
     lo_g = ranks.groupBy(*by).agg(F.min("_x").alias("_m0")) if by else ranks.agg(F.min("_x").alias("_m0"))
-    shifted = (null_safe_join(ranks, lo_g, by, hint="broadcast") if by else ranks.join(F.broadcast(lo_g)))
+    shifted = (null_safe_join(ranks, lo_g, by) if by else ranks.join(F.broadcast(lo_g)))
     d = F.col("_x") - F.col("_m0")
     s1, s2, c = F.sum(F.col("cnt") * d), F.sum(F.col("cnt") * d * d), F.sum("cnt")
     sd = F.sqrt(F.greatest((s2 - s1 * s1 / c) / (c - 1), F.lit(0.0))).alias("sd")
@@ -113,7 +113,7 @@ def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512,
     lo_bw = F.when(iqr > 0, F.least(sd, iqr)).otherwise(sd)
     stats = stats.select(*by, "n", (F.lit(0.9) * lo_bw * F.pow(F.col("n"), F.lit(-0.2))).alias("h"))
     vc = ranks.select(*by, "_x", "cnt")
-    joined = null_safe_join(vc, stats, by, hint="broadcast") if by else vc.join(F.broadcast(stats))
+    joined = null_safe_join(vc, stats, by) if by else vc.join(F.broadcast(stats))
     joined = joined.filter(F.col("h") > 0)
     if step > 0:
         jlo = F.greatest(F.ceil((F.col("_x") - cutoff_bandwidths * F.col("h") - F.lit(lo)) / F.lit(step)), F.lit(0))

@@ -97,7 +97,7 @@ def value_ranks(df: DataFrame, value: str, by: list[str] | tuple = (),
         schema = T.StructType([vc.schema[c] for c in by]
                               + [T.StructField("_cuts", T.ArrayType(T.DoubleType()))])
         cut_df = spark.createDataFrame([tuple(r) for r in cuts], schema)
-        bucketed = (null_safe_join(vc, cut_df, by, "left", hint="broadcast")
+        bucketed = (null_safe_join(vc, cut_df, by, "left")
                     .withColumn("_b", F.coalesce(F.size(F.filter("_cuts", lambda c: c < x)), F.lit(0)))
                     .drop("_cuts"))
     w_local = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(

@@ -36,7 +36,6 @@ from pyspark.sql import functions as F
 
 # Distinct (x, y) points solved in one task.
 STRIP_ROWS = 1_000_000
-_MAX_DEPTH = 8
 
 
 def sign_sum(x: np.ndarray, y: np.ndarray, c: np.ndarray) -> float:
@@ -118,21 +117,26 @@ def _splits(cuts: list[float]) -> tuple[list[float], list[bool]]:
     return splits, single
 
 
-def concordance_sum(points: DataFrame, strip_rows: int = STRIP_ROWS, _depth: int = 0) -> float:
+def concordance_sum(points: DataFrame, strip_rows: int = STRIP_ROWS) -> float:
     """Exact concordance sum of weighted points (columns x, y: double; c: count).
 
     ``points`` should hold distinct (x, y) with their row counts, without
-    nulls or NaN.
+    nulls or NaN.  Each level of the recursion at least quarters the number
+    of points, so it ends after O(log n) levels.
     """
+    # Two buckets per axis give at most 9 cells, so a level shrinks whenever
+    # it has more points than this floor.
+    strip_rows = max(strip_rows, 16)
     pts = points.select(F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"),
                         F.col("c").cast("double").alias("c")).persist()
     try:
         d = pts.count()
-        if d <= strip_rows or _depth >= _MAX_DEPTH:
+        if d <= strip_rows:
             return _strip_sums(pts.withColumn("_one", F.lit(0)), ["_one"])
-        # Enough buckets for strips of about strip_rows points, but few enough
-        # that the cell grid is smaller than the points.
-        buckets = max(2, min(math.ceil(2 * d / strip_rows), int(math.sqrt(d) / 2)))
+        # Enough buckets for strips of about strip_rows points, but at most
+        # sqrt(d)/4 per axis: with the one-value buckets that is at most
+        # sqrt(d)/2 buckets per axis, so the cell grid holds at most d/4 cells.
+        buckets = max(2, min(math.ceil(2 * d / strip_rows), int(math.sqrt(d) / 4)))
         probs = [i / buckets for i in range(1, buckets)]
         acc = max(10_000, 20 * buckets)
         cuts = pts.agg(F.percentile_approx("x", probs, acc).alias("cx"),
@@ -150,7 +154,7 @@ def concordance_sum(points: DataFrame, strip_rows: int = STRIP_ROWS, _depth: int
         try:
             cells = tagged.groupBy("_bx", "_by").agg(F.sum("c").alias("c")) \
                 .select(F.col("_bx").alias("x"), F.col("_by").alias("y"), "c")
-            s_grid = concordance_sum(cells, strip_rows, _depth + 1)
+            s_grid = concordance_sum(cells, strip_rows)
             # One-value strips have a zero sum: every pair in them is tied.
             s_x = _strip_sums(tagged.filter(~F.col("_sx")), ["_bx"])
             s_y = _strip_sums(tagged.filter(~F.col("_sy")), ["_by"])

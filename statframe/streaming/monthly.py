@@ -1,11 +1,11 @@
 """Submissions per calendar month and scientific type from the submission stream.
 
-The stream carries a watermark on submitted_at.  Each micro-batch folds its
-rows into per (month, type, id) partial counts, written under a folder named
-by the batch id (a replay overwrites its own folder, so counts are exactly
-once).  Late rows are still counted: they land in their month's partials in
-whichever batch they arrive.  The final table sums the partials per month and
-type and counts distinct ids.
+Each micro-batch folds its rows into per (month, type, id) partial counts,
+written under a folder named by the batch id (a replay overwrites its own
+folder, so counts are exactly once).  No month is ever closed, so the stream
+keeps no state and needs no watermark: a row that arrives weeks late lands in
+its month's partials in whichever batch it arrives.  The final table sums the
+partials per month and type and counts distinct ids exactly.
 """
 
 from __future__ import annotations
@@ -30,16 +30,10 @@ def monthly_counts(partials: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("n"), F.count(F.lit(1)).cast("long").alias("n_ids"))
 
 
-def stream_monthly(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
-                   watermark: str = "90 days"):
-    # Watermarks need a zoned timestamp; the month itself is taken from the
-    # stored (UTC wall-clock) value.
-    labelled = (stream.withColumn("_event_time", F.col("submitted_at").cast("timestamp"))
-                .withWatermark("_event_time", watermark))
-
+def stream_monthly(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str):
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         (partial_counts(batch_df).write.mode("overwrite")
          .parquet(f"{table_path}/batch_id={batch_id}"))
 
-    return (labelled.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

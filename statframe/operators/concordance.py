@@ -179,12 +179,15 @@ def kendall_tau_b(df: DataFrame, x: str, y: str, strip_rows: int = STRIP_ROWS) -
            .persist())
     try:
         def tied(col: str):
+            # Pairs tied in one column, and the total row count on the way.
             return (pts.groupBy(col).agg(F.sum("c").cast("double").alias("t"))
-                    .agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("v")))
+                    .agg(F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("v"), F.sum("t").alias("n"))
+                    .collect()[0])
 
-        tot = pts.agg(F.sum("c").cast("double").alias("n")).collect()[0]["n"] or 0.0
-        tx = tied("x").collect()[0]["v"] or 0.0
-        ty = tied("y").collect()[0]["v"] or 0.0
+        by_x = tied("x")
+        tot = by_x["n"] or 0.0
+        tx = by_x["v"] or 0.0
+        ty = tied("y")["v"] or 0.0
         n0 = tot * (tot - 1) / 2
         s = concordance_sum(pts, strip_rows) if tot > 1 else 0.0
         denom = math.sqrt((n0 - tx) * (n0 - ty)) if (n0 - tx) > 0 and (n0 - ty) > 0 else 0.0

@@ -486,7 +486,11 @@ def fit_glm(frame: DataFrame, design: Design, family: str, max_iter: int = 100,
     """
     p = len(design.names)
     xs = [F.col(f"_x{i}") for i in range(p)]
-    n_patterns = frame.select(*xs).distinct().limit(max_patterns + 1).count() if p else 1
+    # The count only chooses between two exact methods, so a HyperLogLog
+    # estimate (one aggregate, no shuffle of distinct rows) is enough; the
+    # pattern table it admits stays within a few percent of max_patterns.
+    n_patterns = (frame.agg(F.approx_count_distinct(F.xxhash64(*xs), 0.02).alias("d")).collect()[0]["d"]
+                  if p else 1)
     if n_patterns > max_patterns:
         return fit_glm_rows(frame, design, family, max_iter, tol)
     y = F.col("_y")

@@ -17,7 +17,7 @@ WINDOW = 10
 #: Most benchmark windows broadcast at once; more are looked up in several passes.
 BROADCAST_WINDOWS = 250_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -25,8 +25,8 @@ def normal_words(text: Column) -> Column:
     """Words of letters and digits, with A-Z lowered; none for a null."""
     text = F.coalesce(text, F.lit(""))
     plain = F.octet_length(text) == F.char_length(text)  # lower() also changes É, so it serves ASCII texts only
-    return F.regexp_extract_all(F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL)),
-                                F.lit(_WORD), 0)
+    text = F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _SMALL))
+    return F.array_remove(F.split(text, _BETWEEN_WORDS), "")
 
 
 def benchmark_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:

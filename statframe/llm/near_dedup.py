@@ -113,14 +113,14 @@ def candidate_links(signatures: DataFrame, tables: int, shards: int) -> DataFram
                 later, node, low = _meet(keys, docs)
                 keys, docs = keys[~later], docs[~later]
                 bounds = shard_bounds(keys, shards)
-                rows = [(k, pack(keys[a:b]), pack(docs[a:b]), None) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
+                rows = [(k, pack(keys[a:b]), pack(docs[a:b], ordered=False), None) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if a < b]
                 rows.append((at // 8192 % shards, None, pack(node), pack(low)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
                                                  ["shard", "keys", "node", "low"])
 
     def search(group: pa.Table) -> pa.Table:
         asked, found = group.filter(pc.is_valid(group["keys"])), group.filter(pc.is_null(group["keys"]))
-        keys, docs = unpack(asked["keys"], np.uint64), unpack(asked["node"], np.int64)
+        keys, docs = unpack(asked["keys"], np.uint64), unpack(asked["node"], np.int64, ordered=False)
         order = np.argsort(keys)
         _, node, low = _meet(keys[order], docs[order])
         return pa.table({"node": np.concatenate((node, unpack(found["node"], np.int64))),

@@ -6,17 +6,22 @@ import numpy as np
 import pyarrow as pa
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Differences between neighbours, byte plane by byte plane; what little they say then compresses well."""
-    steps = np.diff(values, prepend=values.dtype.type(0))
-    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+def pack(values: np.ndarray, ordered: bool = True) -> bytes:
+    """Byte planes of the values, which compress well where the upper bytes say little.
 
+    ``ordered`` values change little from one to the next, so their differences are packed.
+    """
+    values = np.diff(values, prepend=values.dtype.type(0)) if ordered else values
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
-def unpack(cells: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
+
+def unpack(cells: pa.ChunkedArray | pa.Array, kind: type, ordered: bool = True) -> np.ndarray:
     """The arrays of all non-null cells, end to end."""
-    size = np.dtype(kind).itemsize
-    found = [np.ascontiguousarray(np.frombuffer(cell.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel().cumsum(dtype=kind)
-             for cell in cells if cell.is_valid]
+    size, found = np.dtype(kind).itemsize, []
+    for cell in cells:
+        if cell.is_valid:
+            values = np.ascontiguousarray(np.frombuffer(cell.as_buffer(), np.uint8).reshape(size, -1).T).view(kind).ravel()
+            found.append(values.cumsum(dtype=kind) if ordered else values)
     return np.concatenate(found) if found else np.zeros(0, kind)
 
 

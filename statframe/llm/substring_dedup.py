@@ -31,9 +31,9 @@ from statframe.sources.tables import read_table
 #: Words in the shortest passage that counts as repeated.
 WINDOW = 13
 #: Text that one shard's seeds, and one group of documents being cut, come from.
-SHARD_BYTES, GROUP_BYTES = 16 << 20, 8 << 20
+SHARD_BYTES, GROUP_BYTES = 8 << 20, 8 << 20
 
-_SEEDS = ("shard int, part int, seeds binary, owners binary, docs binary, tags binary, places binary, "
+_SEEDS = ("shard int, part int, seeds binary, words binary, firsts binary, docs binary, tags binary, places binary, "
           "sources binary, source_places binary")
 _HITS = "part int, docs binary, tags binary, places binary, sources binary, source_places binary"
 _HIT_KINDS = {"docs": np.int64, "tags": np.uint32, "places": np.int32, "sources": np.int64, "source_places": np.int32}
@@ -79,21 +79,21 @@ def _block_seeds(shards: int, parts: int, window: int):
             starts, ends, first = split_words(data, offsets)
             words = hash_words(data, starts, ends)
             ids, tags = block.column("id").to_numpy(), _tags(words, first)
-            seeds, owner, place = window_hashes(words, first, window)
-            place = (place - first[owner]).astype(np.int32)
+            seeds, owner, word = window_hashes(words, first, window)
             order = np.argsort(seeds)
-            seeds, owner, place = seeds[order], owner[order], place[order]
+            seeds, owner, word = seeds[order], owner[order], word[order]
+            place = (word - first[owner]).astype(np.int32)
             hit, source, source_place = _earliest(seeds, ids[owner], place)
             rows = [{"shard": (number + r["part"]) % shards, **r} for r in _hits(
                 {"docs": ids[owner[hit]], "tags": tags[owner[hit]], "places": place[hit],
                  "sources": source[hit], "source_places": source_place[hit]}, parts)]
-            seeds, owner, place = seeds[~hit], owner[~hit], place[~hit]
+            seeds, owner, word = seeds[~hit], owner[~hit], word[~hit].astype(np.uint32)
             bounds = shard_bounds(seeds, shards)
             for shard, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
                 if a < b:
-                    used, local = np.unique(owner[a:b], return_inverse=True)
-                    rows.append({"shard": shard, "seeds": pack(seeds[a:b]), "owners": pack(local.astype(np.int32)),
-                                 "docs": pack(ids[used]), "tags": pack(tags[used]), "places": pack(place[a:b])})
+                    used = np.flatnonzero(np.bincount(owner[a:b]))
+                    rows.append({"shard": shard, "seeds": pack(seeds[a:b]), "words": pack(word[a:b], ordered=False),
+                                 "firsts": pack(first[used].astype(np.uint32)), "docs": pack(ids[used]), "tags": pack(tags[used])})
             yield from _table(rows, _SEEDS).to_batches()
     return run
 
@@ -103,13 +103,16 @@ def _search_shard(parts: int):
     def run(group: pa.Table) -> pa.Table:
         found = group.filter(pc.is_valid(group["part"]))
         asked = group.filter(pc.is_null(group["part"]))
-        seeds, places = unpack(asked["seeds"], np.uint64), unpack(asked["places"], np.int32)
-        before = np.concatenate(([0], np.cumsum(lengths(asked["docs"], np.int64))))[:-1]
-        owner = unpack(asked["owners"], np.int32) + np.repeat(before, lengths(asked["seeds"], np.uint64))
-        docs, tags = unpack(asked["docs"], np.int64), unpack(asked["tags"], np.uint32)
+        seeds, docs, tags = unpack(asked["seeds"], np.uint64), unpack(asked["docs"], np.int64), unpack(asked["tags"], np.uint32)
+        # Words are numbered within their block; with the block's number on top, one search finds their documents.
+        block = np.arange(asked.num_rows) << 32
+        firsts = unpack(asked["firsts"], np.uint32) + np.repeat(block, lengths(asked["firsts"], np.uint32))
+        words = unpack(asked["words"], np.uint32, ordered=False) + np.repeat(block, lengths(asked["words"], np.uint32))
         order = np.argsort(seeds)
-        owner, places = owner[order], places[order]
-        hit, source, source_place = _earliest(seeds[order], docs[owner], places)
+        seeds, words = seeds[order], words[order]
+        owner = np.searchsorted(firsts, words, "right") - 1
+        places = (words - firsts[owner]).astype(np.int32)
+        hit, source, source_place = _earliest(seeds, docs[owner], places)
         rows = list(_hits({"docs": docs[owner[hit]], "tags": tags[owner[hit]], "places": places[hit],
                            "sources": source[hit], "source_places": source_place[hit]}, parts))
         return pa.concat_tables([_table(rows, _HITS), found.select([c.split()[0] for c in _HITS.split(", ")])])
@@ -149,9 +152,12 @@ def _cut(window: int):
         until = np.concatenate((starts[1:], [len(data)]))[:len(starts)]  # a word goes with the blanks after it
         last = first[1:][np.diff(first) > 0] - 1
         until[last] = offsets[1:][np.diff(first) > 0]
-        step = np.bincount(starts[gone], minlength=len(data) + 1) - np.bincount(until[gone], minlength=len(data) + 1)
-        stay = np.cumsum(step[:len(data)]) == 0
-        new_offsets = np.concatenate(([0], np.cumsum(per_text(stay, offsets)))).astype(np.int32)
+        step = np.zeros(len(data) + 1, np.int8)
+        step[starts[gone]] += 1
+        step[until[gone]] -= 1
+        stay = np.cumsum(step[:-1], dtype=np.int8) == 0
+        sizes = np.diff(offsets) - per_text((until - starts) * gone, first)
+        new_offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
         new = pa.StringArray.from_buffers(len(ids), pa.py_buffer(new_offsets.tobytes()), pa.py_buffer(data[stay].tobytes()))
 
         a, b = parse_factors(text, column["places"][row], column["sources"][row], column["source_places"][row])

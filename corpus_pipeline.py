@@ -64,7 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents and return the token ids of those kept."""
-    folder = output_path(spark, "corpus_pipeline", unique=True)
+    folder = output_path(spark, "corpus_pipeline")
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/{number}"

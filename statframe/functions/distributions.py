@@ -303,7 +303,7 @@ def wilcoxon_two_sided_p(w: float, m: int, n: int, exact: bool, tie_sum: float =
         return min(1.0, 2.0 * p)
     N = m + n
     z = w - m * n / 2.0
-    sigma = math.sqrt(m * n / 12.0 * ((N + 1) - tie_sum / (N * (N - 1))))
+    sigma = math.sqrt(max(0.0, m * n / 12.0 * ((N + 1) - tie_sum / (N * (N - 1)))))  # rounding can take it below zero
     if sigma == 0:
         return float("nan")
     corr = 0.5 * math.copysign(1.0, z) if correct and z != 0 else 0.0

@@ -18,14 +18,15 @@ def snake_case(name: str) -> str:
 
 
 def clean_names(names: list[str]) -> list[str]:
-    """Snake-case every name; a repeated result gets _2, _3 in column order."""
+    """Snake-case every name; a repeated result gets the first free one of _2, _3, ... in column order."""
     out: list[str] = []
-    seen: dict[str, int] = {}
     for n in names:
-        base = snake_case(n)
-        k = seen.get(base, 0) + 1
-        seen[base] = k
-        out.append(base if k == 1 else f"{base}_{k}")
+        base = name = snake_case(n)
+        k = 1
+        while name in out:
+            k += 1
+            name = f"{base}_{k}"
+        out.append(name)
     return out
 
 

@@ -87,7 +87,7 @@ def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512,
     """Gaussian kernel density per group on ``points`` shared grid points.
 
     Bandwidth h = 0.9·min(sd, IQR/1.34)·n^-0.2 (sd alone when the IQR is 0);
-    groups with fewer than 2 values drop.  Rows collapse to distinct values
+    groups with fewer than 2 values, or only equal ones, drop.  Rows collapse to distinct values
     with counts; each value contributes only to grid points within
     ``cutoff_bandwidths``·h, where the kernel is above 1e-31 of its peak.
     """
@@ -105,16 +105,15 @@ def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512,
     shifted = (null_safe_join(ranks, lo_g, by) if by else ranks.join(F.broadcast(lo_g)))
     d = F.col("_x") - F.col("_m0")
     s1, s2, c = F.sum(F.col("cnt") * d), F.sum(F.col("cnt") * d * d), F.sum("cnt")
-    sd = F.sqrt(F.greatest((s2 - s1 * s1 / c) / (c - 1), F.lit(0.0))).alias("sd")
+    sd = F.sqrt(F.greatest(F.try_divide(s2 - s1 * s1 / c, c - 1), F.lit(0.0))).alias("sd")
     mom = shifted.groupBy(*by).agg(sd) if by else shifted.agg(sd)
     stats = (null_safe_join(quart, mom, by) if by else quart.join(mom)).filter(F.col("n") >= 2)
     iqr = (F.col("q3") - F.col("q1")) / F.lit(1.34)
     sd = F.col("sd")
     lo_bw = F.when(iqr > 0, F.least(sd, iqr)).otherwise(sd)
-    stats = stats.select(*by, "n", (F.lit(0.9) * lo_bw * F.pow(F.col("n"), F.lit(-0.2))).alias("h"))
+    stats = stats.select(*by, "n", (F.lit(0.9) * lo_bw * F.pow(F.col("n"), F.lit(-0.2))).alias("h")).filter("h > 0")
     vc = ranks.select(*by, "_x", "cnt")
     joined = null_safe_join(vc, stats, by) if by else vc.join(F.broadcast(stats))
-    joined = joined.filter(F.col("h") > 0)
     if step > 0:
         jlo = F.greatest(F.ceil((F.col("_x") - cutoff_bandwidths * F.col("h") - F.lit(lo)) / F.lit(step)), F.lit(0))
         jhi = F.least(F.floor((F.col("_x") + cutoff_bandwidths * F.col("h") - F.lit(lo)) / F.lit(step)),

@@ -20,15 +20,10 @@ CURRENT_CATALOGUE_UPSERT_SQL = """SELECT * EXCLUDE (rn) FROM (
   FROM landings) WHERE rn = 1"""
 
 
-def _stream_source(data_dir: str, name: str) -> tuple[str, str]:
-    """Folder and file-name glob of a table, for a file stream source."""
-    return data_dir.rstrip("/"), f"{name}.parquet"
-
-
 def current_catalogue_upsert(spark: SparkSession, data_dir: str,
                              table: str | None = None) -> DataFrame:
     """Merge every submission into a current table keyed by id and return that table."""
-    path = table or output_path(spark, "current_catalogue", unique=True)
+    path = table or output_path(spark, "current_catalogue")
     upsert.merge_latest(tables.landings(spark, data_dir), path)
     return upsert.read_current(spark, path, LANDINGS_COLUMNS)
 
@@ -39,11 +34,10 @@ STREAM_CATALOGUE_UPSERT_SQL = CURRENT_CATALOGUE_UPSERT_SQL
 def stream_catalogue_upsert(spark: SparkSession, data_dir: str,
                             table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the submissions, upserting each micro-batch into the current table."""
-    base = output_path(spark, "stream_current_catalogue", unique=True)
+    base = output_path(spark, "stream_current_catalogue")
     path = table or f"{base}/table"
-    folder, glob = _stream_source(data_dir, "landings")
-    q = upsert.stream_upsert(spark, folder, tables.landings(spark, data_dir).schema, path,
-                             checkpoint or f"{base}/checkpoint", file_glob=glob)
+    q = upsert.stream_upsert(spark, tables.stream_path(data_dir, "landings"), tables.landings(spark, data_dir).schema, path,
+                             checkpoint or f"{base}/checkpoint")
     q.awaitTermination()
     return upsert.read_current(spark, path, LANDINGS_COLUMNS)
 
@@ -54,11 +48,10 @@ STREAM_DEDUP_SUBMISSIONS_SQL = "SELECT DISTINCT * FROM landings"
 def stream_dedup_submissions(spark: SparkSession, data_dir: str, table: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
     """Stream the submissions into an append-only table without exact repeats."""
-    base = output_path(spark, "stream_dedup", unique=True)
+    base = output_path(spark, "stream_dedup")
     path = table or f"{base}/table"
-    folder, glob = _stream_source(data_dir, "landings")
-    q = dedup.stream_dedup(spark, folder, tables.landings(spark, data_dir).schema, path,
-                           checkpoint or f"{base}/checkpoint", file_glob=glob)
+    q = dedup.stream_dedup(spark, tables.stream_path(data_dir, "landings"), tables.landings(spark, data_dir).schema, path,
+                           checkpoint or f"{base}/checkpoint")
     q.awaitTermination()
     return dedup.read_deduplicated(spark, path, LANDINGS_COLUMNS)
 
@@ -71,12 +64,11 @@ SELECT date_trunc('month', submitted_at) AS month, scientific_type, count(*)::BI
 def monthly_submission_counts(spark: SparkSession, data_dir: str, table: str | None = None,
                               checkpoint: str | None = None) -> DataFrame:
     """Submissions and distinct ids per calendar month and scientific type, from a stream."""
-    base = output_path(spark, "monthly_submissions", unique=True)
+    base = output_path(spark, "monthly_submissions")
     path = table or f"{base}/partials"
     rules = rules_from_table(tables.class_rules(spark, data_dir))
     schema = tables.landings(spark, data_dir).schema
-    folder, glob = _stream_source(data_dir, "landings")
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(folder)
+    stream = (spark.readStream.schema(schema).parquet(tables.stream_path(data_dir, "landings"))
               .withColumn("scientific_type", label_by_rules(F.col("recclass"), rules)))
     q = monthly.stream_monthly(spark, stream, path, checkpoint or f"{base}/checkpoint")
     q.awaitTermination()

@@ -31,10 +31,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_path(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """A folder for a named job output under the shared folder."""
-    base = f"{shared_dir(spark)}/statframe/{name}"
-    return f"{base}/{uuid.uuid4().hex}" if unique else base
+def output_path(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared folder for one run of a named job, so that earlier results stay readable."""
+    return f"{shared_dir(spark)}/statframe/{name}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

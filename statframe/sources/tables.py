@@ -11,9 +11,19 @@ LANDINGS_COLUMNS = [
 ]
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table is stored: one Parquet file, or a folder of them."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """The table as a file stream's source, which takes a single file only if it is named by a pattern."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def landings(spark: SparkSession, data_dir: str) -> DataFrame:

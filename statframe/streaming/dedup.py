@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from statframe.session import path_exists
 
 KEY = ["id", "submitted_at"]
 BUCKETS = 64
@@ -26,24 +27,20 @@ def _bucket():
 def append_new(batch: DataFrame, table_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(KEY).withColumn("id_bucket", _bucket())
-    try:
+    if path_exists(spark, table_path):
         existing = spark.read.parquet(table_path)
         touched = [r[0] for r in fresh.select("id_bucket").distinct().collect()]  # at most BUCKETS values
         existing = existing.filter((F.col("batch_id") != batch_id) & F.col("id_bucket").isin(touched))
         fresh = fresh.join(existing.select(*KEY), KEY, "left_anti")
-    except AnalysisException:
-        pass
     (fresh.write.mode("overwrite").partitionBy("id_bucket")
      .parquet(f"{table_path}/batch_id={batch_id}"))
 
 
 def stream_dedup(spark: SparkSession, source_dir: str, schema, table_path: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None, file_glob: str | None = None):
+                 max_files_per_trigger: int | None = None):
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:

@@ -39,10 +39,10 @@ def test_upsert_is_idempotent_and_order_free(spark):
     df = spark.createDataFrame(rows, "name string, id bigint, mass_g double, submitted_at string") \
         .withColumn("submitted_at", F.to_timestamp("submitted_at")).select("name", "id", "mass_g", "submitted_at")
     assert cols
-    path = output_path(spark, "test_upsert", unique=True)
-    upsert.merge_latest(df.filter("id != 1 OR mass_g = 2.0"), path, n_buckets=4)
-    upsert.merge_latest(df, path, n_buckets=4)
-    upsert.merge_latest(df, path, n_buckets=4)
+    path = output_path(spark, "test_upsert")
+    upsert.merge_latest(df.filter("id != 1 OR mass_g = 2.0"), path)
+    upsert.merge_latest(df, path)
+    upsert.merge_latest(df, path)
     got = {r["id"]: (r["name"], r["mass_g"]) for r in upsert.read_current(spark, path, df.columns).collect()}
     assert got == {1: ("a2", 2.0), 2: ("b", 3.0), 3: ("c", 4.0)}
 
@@ -53,7 +53,7 @@ def test_dedup_replay_and_later_batches(spark):
             ("c", 2, "2020-01-01 00:00:00")]
     df = spark.createDataFrame(rows, "name string, id bigint, submitted_at string") \
         .withColumn("submitted_at", F.to_timestamp("submitted_at"))
-    path = output_path(spark, "test_dedup", unique=True)
+    path = output_path(spark, "test_dedup")
     dedup.append_new(df, path, 0)
     dedup.append_new(df, path, 0)  # a replay of batch 0 replaces its own output
     dedup.append_new(df.filter("id = 2"), path, 1)  # a later batch repeating a stored row adds nothing
@@ -67,10 +67,41 @@ def test_csv_round_trip(spark):
     rows = [('Alpha, "the first"', 1, 1.5), ("line\nbreak", 2, None), (" Émile ", 3, float("nan")),
             (None, 4, -0.0), ("", 5, 1e-300)]
     df = spark.createDataFrame(rows, "name string, id bigint, v double")
-    path = output_path(spark, "test_csv", unique=True)
+    path = output_path(spark, "test_csv")
     csv.write_csv(df, path)
     back = csv.read_csv(spark, path, df.schema)
     got = sorted(back.collect(), key=lambda r: r["id"])
     assert [r["name"] for r in got][:3] == ['Alpha, "the first"', "line\nbreak", " Émile "]
     assert got[3]["name"] is None and got[1]["v"] is None and got[2]["v"] != got[2]["v"]
     assert got[4]["v"] == 1e-300
+
+
+def test_damaged_lines_are_quarantined(spark):
+    # Upload lines made up for the test: a year beyond the integer range, and thousands of quotes.
+    lines = ["header", 'Alpha,1,Valid,L6,1.5,Found,99999999999,1,2,"(1, 2)"', ",".join(['"a,b"'] * 10_000),
+             '"Beta, B",2,Valid,L6,1.5,Found,1999,1,2,"(1, 2)"']
+    df = spark.createDataFrame([("f.csv", i + 1, l) for i, l in enumerate(lines)],
+                               "file_name string, line_no int, line string")
+    parsed = uploads.parse_lines(df)
+    assert {r["line_no"]: r["reason"] for r in uploads.quarantine(parsed).collect()} == {2: "bad_year", 3: "field_count"}
+    assert [r["name"] for r in uploads.valid_rows(parsed).collect()] == ["Beta, B"]
+
+
+def test_streams_read_files_folders_and_later_files(spark, data_root, tmp_path):
+    from statframe.plans import submissions, upload_jobs
+    from statframe.sources import tables
+    source = f"{data_root}/sf0.001"
+    for name in ("landings", "landing_lines", "class_rules"):
+        tables.read_table(spark, source, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (submissions.stream_catalogue_upsert, submissions.stream_dedup_submissions,
+                submissions.monthly_submission_counts, upload_jobs.ingest_upload_files):
+        one, many = job(spark, source), job(spark, str(tmp_path))
+        assert one.count() == many.count() > 0
+        assert one.exceptAll(many).isEmpty()
+    run = dict(table=f"{tmp_path}/table", checkpoint=f"{tmp_path}/checkpoint")
+    before = upload_jobs.ingest_upload_files(spark, str(tmp_path), **run).count()
+    tables.landing_lines(spark, source).where("line_no < 4").write.mode("append").parquet(f"{tmp_path}/landing_lines.parquet")
+    added = tables.landing_lines(spark, source).where("line_no < 4")
+    expected = before + uploads.valid_rows(uploads.parse_lines(added)).count()
+    assert upload_jobs.ingest_upload_files(spark, str(tmp_path), **run).count() == expected
+    assert upload_jobs.ingest_upload_files(spark, str(tmp_path), **run).count() == expected

@@ -1,4 +1,4 @@
-"""Linear, generalized linear and penalized models from Gram-matrix aggregates.
+"""Linear and penalized models from Gram-matrix aggregates.
 
 A model needs only p x p sums over the rows (p = design columns), so each
 fit pass is one partially aggregated job and the solve happens on the Spark
@@ -55,30 +55,34 @@ def build_design(df: DataFrame, terms: list[Term]) -> Design:
     """Columns for a list of terms; a tuple is an interaction of its members.
 
     Text columns become treatment-coded indicators (first sorted level as
-    baseline); numeric columns enter as they are.  Interaction columns are the
-    products of their members' columns, named like ``year:fallFound``.  An
-    interaction always uses k-1 indicators, which is the model-matrix coding
-    when the main effects are also in the model.
+    baseline); numeric columns enter as they are, so a transformed variable is
+    a column added beforehand.  Interaction columns are the products of their
+    members' columns, named like ``year:fallFound``.  A text column keeps all
+    its levels in an interaction whose other members are no term of their own:
+    each level then gets its own slope.  A repeated term counts once.
     """
-    cache: dict[str, list[tuple[str, Column]]] = {}
-
-    def columns_of(var: str) -> list[tuple[str, Column]]:
-        if var not in cache:
-            dtype = df.schema[var].dataType
-            if isinstance(dtype, T.NumericType):
-                cache[var] = [(var, F.col(var).cast("double"))]
-            else:
-                cache[var] = dummy_columns(df, var)
-        return cache[var]
+    levels: dict[str, list] = {}
+    variables = list(dict.fromkeys((t,) if isinstance(t, str) else tuple(t) for t in terms))
+    known = {frozenset(v) for v in variables}
+
+    def columns_of(var: str, members: tuple[str, ...]) -> list[tuple[str, Column]]:
+        if isinstance(df.schema[var].dataType, T.NumericType):
+            return [(var, F.col(f"`{var}`").cast("double"))]
+        if var not in levels:
+            levels[var] = _levels(df, var)
+        others = frozenset(members) - {var}
+        baseline = [] if others and others not in known else levels[var][:1]
+        return [(f"{var}{lv}", (F.col(f"`{var}`") == F.lit(lv)).cast("double"))
+                for lv in levels[var] if lv not in baseline]
 
     names, exprs, term_of, term_names = [], [], [], []
-    for t in terms:
-        members = (t,) if isinstance(t, str) else tuple(t)
+    for members in variables:
         tname = ":".join(members)
         term_names.append(tname)
         combos: list[tuple[str, Column]] = [("", F.lit(1.0))]
         for m in members:
-            combos = [((f"{n}:{mn}" if n else mn), e * me) for n, e in combos for mn, me in columns_of(m)]
+            combos = [((f"{n}:{mn}" if n else mn), e * me) for n, e in combos
+                      for mn, me in columns_of(m, members)]
         for n, e in combos:
             names.append(n)
             exprs.append(e)
@@ -320,12 +324,14 @@ def diagnostics(frame: DataFrame, fit: LinearFit, design: Design, keep: list[str
     rank = fit.rank
     out = frame.select(*keep, fitted.alias("fitted"), (F.col("_y") - fitted).alias("residual"),
                        h.alias("leverage"))
-    r = F.col("residual") / (F.lit(s) * F.sqrt(F.lit(1.0) - F.col("leverage")))
+    # A row with leverage 1 fits itself; its standardized residual is undefined.
+    free = F.when(F.col("leverage") < 1 - 1e-12, 1 - F.col("leverage"))
+    r = F.col("residual") / (F.lit(s) * F.sqrt(free))
     out = out.withColumn("std_residual", r)
     return out.select(*keep, "fitted", "residual", "std_residual",
                       F.sqrt(F.abs("std_residual")).alias("sqrt_abs_r"), "leverage",
                       (F.col("std_residual") ** 2 * F.col("leverage")
-                       / (F.lit(float(rank)) * (F.lit(1.0) - F.col("leverage")))).alias("cooks"))
+                       / (F.lit(float(rank)) * free)).alias("cooks"))
 
 
 def sequential_anova(fit: LinearFit, spark) -> DataFrame:
@@ -363,343 +369,6 @@ def fit_summary(fit: LinearFit, spark) -> DataFrame:
         "dispersion double, aic double, iterations int")
 
 
-# ------------------------------------------------------------------ GLM
-
-@dataclass
-class Family:
-    name: str
-    link: str
-
-    def mu(self, eta: Column) -> Column:
-        if self.link == "logit":
-            return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-        if self.link == "inverse":
-            return F.lit(1.0) / eta
-        if self.link == "1/mu^2":
-            return F.lit(1.0) / F.sqrt(eta)
-        if self.link == "log":
-            return F.exp(eta)
-        raise ValueError(self.link)
-
-    def eta_of_mu(self, mu: Column) -> Column:
-        if self.link == "logit":
-            return F.log(mu / (F.lit(1.0) - mu))
-        if self.link == "inverse":
-            return F.lit(1.0) / mu
-        if self.link == "1/mu^2":
-            return F.lit(1.0) / (mu * mu)
-        if self.link == "log":
-            return F.log(mu)
-        raise ValueError(self.link)
-
-    def dmu_deta(self, mu: Column) -> Column:
-        if self.link == "logit":
-            return mu * (F.lit(1.0) - mu)
-        if self.link == "inverse":
-            return -mu * mu
-        if self.link == "1/mu^2":
-            return -mu * mu * mu / 2.0
-        if self.link == "log":
-            return mu
-        raise ValueError(self.link)
-
-    def variance(self, mu: Column) -> Column:
-        return {"binomial": lambda m: m * (F.lit(1.0) - m), "gamma": lambda m: m * m,
-                "inverse.gaussian": lambda m: m * m * m, "poisson": lambda m: m}[self.name](mu)
-
-    def deviance(self, y: Column, mu: Column) -> Column:
-        if self.name == "binomial":
-            def xlogx(a, b):
-                return F.when(a > 0, a * F.log(a / b)).otherwise(F.lit(0.0))
-            return 2.0 * (xlogx(y, mu) + xlogx(F.lit(1.0) - y, F.lit(1.0) - mu))
-        if self.name == "gamma":
-            return 2.0 * (-F.log(y / mu) + (y - mu) / mu)
-        if self.name == "inverse.gaussian":
-            return (y - mu) * (y - mu) / (y * mu * mu)
-        if self.name == "poisson":
-            return 2.0 * (F.when(y > 0, y * F.log(y / mu)).otherwise(F.lit(0.0)) - (y - mu))
-        raise ValueError(self.name)
-
-    def link_value(self, mu: float) -> float:
-        """The link applied to one mean (the intercept-only linear predictor)."""
-        if self.link == "logit":
-            return math.log(mu / (1.0 - mu))
-        if self.link == "inverse":
-            return 1.0 / mu
-        if self.link == "1/mu^2":
-            return 1.0 / (mu * mu)
-        return math.log(mu)
-
-    def mu_start(self, y: Column) -> Column:
-        if self.name == "binomial":
-            return (y + F.lit(0.5)) / F.lit(2.0)
-        if self.name == "poisson":
-            return y + F.lit(0.1)
-        return y
-
-    def valid_eta(self, eta: np.ndarray | float) -> bool:
-        return True
-
-    @property
-    def estimates_dispersion(self) -> bool:
-        return self.name not in ("binomial", "poisson")
-
-
-FAMILIES = {
-    "binomial": Family("binomial", "logit"),
-    "gamma": Family("gamma", "inverse"),
-    "Gamma": Family("gamma", "inverse"),
-    "inverse.gaussian": Family("inverse.gaussian", "1/mu^2"),
-    "poisson": Family("poisson", "log"),
-}
-
-
-@dataclass
-class GlmFit:
-    names: list[str]
-    beta: np.ndarray
-    cov: np.ndarray
-    kept: np.ndarray
-    n: float
-    deviance: float
-    dispersion: float
-    iterations: int
-    family: str
-
-    @property
-    def df_residual(self) -> float:
-        return self.n - int(self.kept.sum())
-
-
-MAX_PATTERNS = 200_000
-
-
-def fit_glm(frame: DataFrame, design: Design, family: str, max_iter: int = 100,
-            tol: float = 1e-8, max_patterns: int = MAX_PATTERNS) -> GlmFit:
-    """Maximum likelihood by iteratively reweighted least squares.
-
-    When the design columns take at most ``max_patterns`` distinct rows (factors
-    and discrete covariates), the likelihood depends on the response only
-    through per-pattern sums; one aggregate compresses the rows and the same
-    IRLS runs exactly on that bounded table.  Otherwise every iteration is a
-    distributed pass (:func:`fit_glm_rows`).
-    """
-    p = len(design.names)
-    xs = [F.col(f"_x{i}") for i in range(p)]
-    # The count only chooses between two exact methods, so a HyperLogLog
-    # estimate (one aggregate, no shuffle of distinct rows) is enough; the
-    # pattern table it admits stays within a few percent of max_patterns.
-    n_patterns = (frame.agg(F.approx_count_distinct(F.xxhash64(*xs), 0.02).alias("d")).collect()[0]["d"]
-                  if p else 1)
-    if n_patterns > max_patterns:
-        return fit_glm_rows(frame, design, family, max_iter, tol)
-    y = F.col("_y")
-    pos = F.when(y > 0, y)
-    pats = (frame.groupBy(*xs) if p else frame.groupBy()).agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum(y).alias("s1"), F.sum(y * y).alias("s2"),
-        F.sum(F.log(pos)).alias("slog"), F.sum(F.lit(1.0) / pos).alias("sinv"),
-        F.sum(F.when(y > 0, y * F.log(y)).otherwise(F.lit(0.0))).alias("sylogy")).collect()
-    X = np.array([[r[f"_x{i}"] for i in range(p)] for r in pats], dtype=float).reshape(len(pats), p)
-    st = {k: np.array([r[k] if r[k] is not None else 0.0 for r in pats], dtype=float)
-          for k in ("cnt", "s1", "s2", "slog", "sinv", "sylogy")}
-    return _irls_patterns(X, st, design, FAMILIES[family], max_iter, tol)
-
-
-def _family_sums(fam: "Family", mu: np.ndarray, st: dict) -> tuple[float, float]:
-    """Deviance and Pearson statistic from per-pattern sums at means mu."""
-    c, s1, s2 = st["cnt"], st["s1"], st["s2"]
-    sq = s2 - 2 * mu * s1 + c * mu * mu
-    with np.errstate(divide="ignore", invalid="ignore"):
-        if fam.name == "binomial":
-            dev = -2.0 * np.sum(s1 * np.log(mu) + (c - s1) * np.log1p(-mu))
-            pear = np.sum(sq / (mu * (1 - mu)))
-        elif fam.name == "gamma":
-            dev = 2.0 * np.sum(-st["slog"] + c * np.log(mu) + s1 / mu - c)
-            pear = np.sum(sq / (mu * mu))
-        elif fam.name == "inverse.gaussian":
-            dev = np.sum(s1 / (mu * mu) - 2 * c / mu + st["sinv"])
-            pear = np.sum(sq / mu ** 3)
-        else:
-            dev = 2.0 * np.sum(st["sylogy"] - s1 * np.log(mu) - s1 + c * mu)
-            pear = np.sum(sq / mu)
-    return float(dev), float(pear)
-
-
-def _np_mu(fam: "Family", eta: np.ndarray) -> np.ndarray:
-    with np.errstate(all="ignore"):
-        if fam.link == "logit":
-            return 1.0 / (1.0 + np.exp(-eta))
-        if fam.link == "inverse":
-            return 1.0 / eta
-        if fam.link == "1/mu^2":
-            return 1.0 / np.sqrt(eta)
-        return np.exp(eta)
-
-
-def _np_dmu(fam: "Family", mu: np.ndarray) -> np.ndarray:
-    if fam.link == "logit":
-        return mu * (1 - mu)
-    if fam.link == "inverse":
-        return -mu * mu
-    if fam.link == "1/mu^2":
-        return -mu ** 3 / 2.0
-    return mu
-
-
-def _np_var(fam: "Family", mu: np.ndarray) -> np.ndarray:
-    return {"binomial": lambda m: m * (1 - m), "gamma": lambda m: m * m,
-            "inverse.gaussian": lambda m: m ** 3, "poisson": lambda m: m}[fam.name](mu)
-
-
-def _irls_patterns(X: np.ndarray, st: dict, design: Design, fam: "Family", max_iter: int,
-                   tol: float) -> GlmFit:
-    """IRLS over a compressed table: one row per distinct design pattern with response sums."""
-    cnt = st["cnt"]
-    n = float(cnt.sum())
-    p = X.shape[1]
-    mean = (cnt @ X) / n if p else np.zeros(0)
-    var = (cnt @ (X - mean) ** 2) / n if p else np.zeros(0)
-    scale = np.sqrt(var)
-    Z = np.ones((X.shape[0], p + 1))
-    for i in range(p):
-        Z[:, i + 1] = (X[:, i] - mean[i]) / scale[i] if scale[i] > 0 else 0.0
-    needs_positive = fam.link in ("inverse", "1/mu^2")
-
-    def evaluate(theta):
-        eta = Z @ theta
-        if needs_positive and np.any(eta <= 0):
-            return None
-        mu = _np_mu(fam, eta)
-        dev, pear = _family_sums(fam, mu, st)
-        if not np.isfinite(dev):
-            return None
-        d = _np_dmu(fam, mu)
-        w = d * d / _np_var(fam, mu)
-        wz_sum = w * (cnt * eta + (st["s1"] - cnt * mu) / d)
-        g = Z.T @ (Z * (w * cnt)[:, None])
-        gy = Z.T @ wz_sum
-        return dev, pear, g, gy
-
-    theta = np.zeros(p + 1)
-    theta[0] = fam.link_value(float(st["s1"].sum()) / n)
-    ev = evaluate(theta)
-    if ev is None:
-        raise ValueError(f"{fam.name} model: the response is outside the family's range")
-    mask, _, _, _ = sequential_cholesky(ev[2], ev[3], 0.0)
-    kept = np.where(mask)[0]
-    iters = 0
-    for it in range(1, max_iter + 1):
-        g, gy = ev[2], ev[3]
-        new = np.zeros(p + 1)
-        new[kept] = np.linalg.solve(g[np.ix_(kept, kept)], gy[kept])
-        nev = evaluate(new)
-        halvings = 0
-        while nev is None and halvings < 50:
-            new = (new + theta) / 2.0
-            nev = evaluate(new)
-            halvings += 1
-        if nev is None:
-            raise ValueError(f"{fam.name} model: no valid step from the current fit")
-        converged = abs(nev[0] - ev[0]) / (abs(nev[0]) + 0.1) < tol
-        theta, ev = new, nev
-        iters = it
-        if converged:
-            break
-    inv_s = np.zeros((p + 1, p + 1))
-    inv_s[np.ix_(kept, kept)] = np.linalg.inv(ev[2][np.ix_(kept, kept)])
-    df_res = n - len(kept)
-    disp = ev[1] / df_res if fam.estimates_dispersion else 1.0
-    beta, cov = _unscale(theta, inv_s * disp, mean, scale, mask)
-    return GlmFit(["(Intercept)"] + design.names, beta, cov, mask, n, ev[0], disp, iters, fam.name)
-
-
-def fit_glm_rows(frame: DataFrame, design: Design, family: str, max_iter: int = 100,
-                 tol: float = 1e-8) -> GlmFit:
-    """Row-level IRLS: one distributed aggregate per iteration.
-
-    Starts from the intercept-only fit (every mean equal to the response
-    mean; (y + 1/2)/2 for binomial).  Each iteration is one aggregate over the
-    persisted model frame giving the deviance, the validity of the linear
-    predictor, the Pearson statistic and the weighted Gram matrix.  A step
-    that leaves the valid region (a non-positive predictor for the inverse
-    links, or a non-finite deviance) is halved back toward the last fit.
-    """
-    fam = FAMILIES[family]
-    p = len(design.names)
-    frame = frame.persist()
-    try:
-        mean, scale, n = column_moments(frame, p)
-        z = [F.lit(1.0)] + [((F.col(f"_x{i}") - F.lit(mean[i])) / F.lit(scale[i])) if scale[i] > 0
-                            else F.lit(0.0) for i in range(p)]
-        y = F.col("_y")
-        needs_positive_eta = fam.link in ("inverse", "1/mu^2")
-
-        def evaluate(theta: np.ndarray):
-            eta = F.lit(float(theta[0]))
-            for i in range(p):
-                if theta[i + 1] != 0:
-                    eta = eta + F.lit(float(theta[i + 1])) * z[i + 1]
-            mu = fam.mu(eta)
-            d = fam.dmu_deta(mu)
-            w = d * d / fam.variance(mu)
-            wz = eta + (y - mu) / d
-            aggs = [F.sum(fam.deviance(y, mu)).alias("dev"), F.min(eta).alias("min_eta"),
-                    F.sum((y - mu) * (y - mu) / fam.variance(mu)).alias("pearson")]
-            for a in range(p + 1):
-                aggs.append(F.sum(w * z[a] * wz).alias(f"y{a}"))
-                for b in range(a, p + 1):
-                    aggs.append(F.sum(w * z[a] * z[b]).alias(f"g{a}_{b}"))
-            r = frame.agg(*aggs).collect()[0]
-            dev = r["dev"]
-            valid = dev is not None and math.isfinite(dev) and not (
-                needs_positive_eta and (r["min_eta"] is None or r["min_eta"] <= 0))
-            g = np.zeros((p + 1, p + 1))
-            gy = np.zeros(p + 1)
-            if valid:
-                for a in range(p + 1):
-                    gy[a] = r[f"y{a}"]
-                    for b in range(a, p + 1):
-                        g[a, b] = g[b, a] = r[f"g{a}_{b}"]
-            return (dev if valid else float("inf")), valid, g, gy, r["pearson"]
-
-        ybar = float(frame.agg(F.avg("_y")).collect()[0][0])
-        # Intercept-only fit: with centred columns the intercept is link(mean y).
-        theta = np.zeros(p + 1)
-        theta[0] = fam.link_value(ybar)
-        dev, valid, g, gy, pearson = evaluate(theta)
-        if not valid:
-            raise ValueError(f"{family} model: the response is outside the family's range")
-        mask, _, _, _ = sequential_cholesky(g, gy, 0.0)
-        kept_idx = np.where(mask)[0]
-        iters = 0
-        for it in range(1, max_iter + 1):
-            new = np.zeros(p + 1)
-            new[kept_idx] = np.linalg.solve(g[np.ix_(kept_idx, kept_idx)], gy[kept_idx])
-            nd, nvalid, ng, ngy, npear = evaluate(new)
-            halvings = 0
-            while not nvalid and halvings < 50:
-                new = (new + theta) / 2.0
-                nd, nvalid, ng, ngy, npear = evaluate(new)
-                halvings += 1
-            if not nvalid:
-                raise ValueError(f"{family} model: no valid step from the current fit")
-            converged = abs(nd - dev) / (abs(nd) + 0.1) < tol
-            theta, dev, g, gy, pearson = new, nd, ng, ngy, npear
-            iters = it
-            if converged:
-                break
-        inv_k = np.linalg.inv(g[np.ix_(kept_idx, kept_idx)])
-        m = p + 1
-        inv_s = np.zeros((m, m))
-        inv_s[np.ix_(kept_idx, kept_idx)] = inv_k
-        df_res = n - len(kept_idx)
-        disp = pearson / df_res if fam.estimates_dispersion else 1.0
-        beta, cov = _unscale(theta, inv_s * disp, mean, scale, mask)
-        return GlmFit(["(Intercept)"] + design.names, beta, cov, mask, n, dev, disp, iters, fam.name)
-    finally:
-        frame.unpersist()
-
-
 # ------------------------------------------------------------------ penalized
 
 def soft(x: float, t: float) -> float:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.distributions import normal_quantile_udf
-from statframe.operators import models
+from statframe.operators import glm, models
+from statframe.operators.describe import union_all
 from statframe.operators.ranking import with_row_positions
 from statframe.plans.common import prepared
 
@@ -63,26 +64,75 @@ def mass_factorial_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.sequential_anova(models.fit_linear(frame, design), spark)
 
 
+def mass_year_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the fall in mass level off?  A curved year trend and a latitude slope for each fall group."""
+    df = prepared(spark, data_dir).withColumn("I(year^2)", F.col("year").cast("double") ** 2)
+    frame, design = models.model_frame(df, "mass_g_log10",
+                                       ["fall", "year", "I(year^2)", ("fall", "year"), ("fall", "reclat")])
+    fit = models.fit_linear(frame, design)
+    return models.coefficient_table(fit.names, fit.beta, fit.cov, fit.df_residual, spark)
+
+
+ROW_KEY = ["id", "submitted_at"]
+
+
+def _found_frame(spark: SparkSession, data_dir: str):
+    """Found (1) or seen to fall (0), on year, latitude and log mass."""
+    df = prepared(spark, data_dir).filter(F.col("fall").isin("Found", "Fell"))
+    return models.model_frame(df, (F.col("fall") == "Found").cast("double"), ["year", "reclat", "mass_g_log10"],
+                              ROW_KEY)
+
+
+def _mass_frame(spark: SparkSession, data_dir: str):
+    """Mass in grams on year and fall group."""
+    return models.model_frame(prepared(spark, data_dir).filter(F.col("mass_g") > 0), "mass_g", ["year", "fall"],
+                              ROW_KEY)
+
+
+def _yearly_frame(spark: SparkSession, data_dir: str):
+    """Landings of each year and fall group that occurs, on year with a slope per group."""
+    yearly = prepared(spark, data_dir).groupBy("year", "fall").count()
+    return models.model_frame(yearly, "count", ["year", "fall", ("year", "fall")])
+
+
+# Which rows each family of generalized linear model is fitted on.
+GLM_FRAMES = {"binomial": _found_frame, "poisson": _yearly_frame, "quasipoisson": _yearly_frame,
+              "gamma": _mass_frame, "inverse.gaussian": _mass_frame}
+
+
+def _glm_coefficients(spark: SparkSession, data_dir: str, families: list[str]) -> DataFrame:
+    frame, design = GLM_FRAMES[families[0]](spark, data_dir)
+    return union_all([glm.coefficients(glm.fit_glm(frame, design, family), spark) for family in families])
+
+
 def fall_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression of Found (vs Fell) on year, latitude and log mass."""
-    df = prepared(spark, data_dir).filter(F.col("fall").isin("Found", "Fell"))
-    y = (F.col("fall") == "Found").cast("double")
-    frame, design = models.model_frame(df, y, ["year", "reclat", "mass_g_log10"])
-    fit = models.fit_glm(frame, design, "binomial")
-    return models.coefficient_table(fit.names, fit.beta, fit.cov, None, spark)
+    return _glm_coefficients(spark, data_dir, ["binomial"]).drop("family")
 
 
 def mass_gamma_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gamma (inverse link) and inverse Gaussian (1/mu^2 link) models of mass on year and fall."""
-    df = prepared(spark, data_dir).filter(F.col("mass_g") > 0)
-    frame, design = models.model_frame(df, "mass_g", ["year", "fall"])
+    return _glm_coefficients(spark, data_dir, ["gamma", "inverse.gaussian"])
+
+
+def yearly_landing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast yearly landings grow among falls and finds: Poisson and quasi-Poisson fits of yearly counts."""
+    return _glm_coefficients(spark, data_dir, ["poisson", "quasipoisson"])
+
+
+def glm_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deviances, dispersion and AIC of the logistic, count and mass models, one row per family."""
+    return glm.summaries([glm.fit_glm(*build(spark, data_dir), family) for family, build in GLM_FRAMES.items()],
+                         spark)
+
+
+def glm_family_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landings the logistic and mass models fit badly, and which sway them: one row per family and landing."""
     parts = []
-    for family in ("gamma", "inverse.gaussian"):
-        fit = models.fit_glm(frame, design, family)
-        parts.append(models.coefficient_table(fit.names, fit.beta, fit.cov, fit.df_residual, spark,
-                                              {"family": family}))
-    return parts[0].unionByName(parts[1]).select("family", "term", "estimate", "std_error",
-                                                 "statistic", "p_value")
+    for family in ("binomial", "gamma", "inverse.gaussian"):
+        frame, design = GLM_FRAMES[family](spark, data_dir)
+        parts.append(glm.diagnostics(frame, glm.fit_glm(frame, design, family), ROW_KEY))
+    return union_all(parts)
 
 
 PENALTIES = {"lasso": 1.0, "ridge": 0.0, "elastic_net": 0.5}

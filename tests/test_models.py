@@ -1,6 +1,9 @@
+import math
+
 import numpy as np
+import pytest
 
-from statframe.operators import models
+from statframe.operators import glm, models
 
 REGRESSION = [(1., 1., "a"), (3., 2., "a"), (4., 3., "a"), (2., 1., "b"), (6., 2., "b"), (9., 3., "b"),
               (14., 4., "b")]
@@ -36,18 +39,63 @@ def test_aliased_column(spark):
     assert np.isnan(fit.beta[2]) and not np.isnan(fit.beta[1])
 
 
+def test_interaction_without_main_effect_keeps_all_levels(spark):
+    frame, design = _fit(spark, ["g", ("g", "x"), ("g", "x")])
+    assert design.names == ["gb", "ga:x", "gb:x"]
+    assert np.allclose(models.fit_linear(frame, design).beta, [-1 / 3, -5 / 3, 1.5, 3.9], atol=1e-9)
+
+
 def test_glm_families(spark):
     frame, design = _fit(spark, ["g"])
     expected = {"poisson": [0.980829, 1.066864], "gamma": [0.375, -0.245968],
                 "inverse.gaussian": [0.140625, -0.123976]}
     for fam, beta in expected.items():
-        assert np.allclose(models.fit_glm(frame, design, fam).beta, beta, atol=1e-6)
-        # the row-level path gives the same fit
-        assert np.allclose(models.fit_glm_rows(frame, design, fam).beta, beta, atol=1e-6)
+        fit = glm.fit_glm(frame, design, fam)
+        assert np.allclose(fit.beta, beta, atol=1e-6)
+        rows = glm.diagnostics(frame, fit, []).collect()
+        assert abs(sum(r["leverage"] for r in rows) - 2) < 1e-9
+        assert abs(sum(r["residual"] ** 2 for r in rows) - fit.deviance) < 1e-9
     yb = spark.createDataFrame([(0., "a"), (0., "a"), (1., "a"), (0., "b"), (1., "b"), (1., "b"), (1., "b")],
                                "y double, g string")
     fb, db = models.model_frame(yb, "y", ["g"])
-    assert np.allclose(models.fit_glm(fb, db, "binomial").beta, [-0.693147, 1.791759], atol=1e-6)
+    assert np.allclose(glm.fit_glm(fb, db, "binomial").beta, [-0.693147, 1.791759], atol=1e-6)
+
+
+def test_information_criteria_match_the_densities(spark):
+    frame, design = _fit(spark, ["g"])
+    y = np.array([r[0] for r in REGRESSION])
+    mu = np.array([{"a": 8 / 3, "b": 31 / 4}[r[2]] for r in REGRESSION])
+    lgamma = np.vectorize(math.lgamma)
+    log_poisson = y * np.log(mu) - mu - lgamma(y + 1)
+    assert abs(glm.fit_glm(frame, design, "poisson").aic - (4 - 2 * log_poisson.sum())) < 1e-8
+    fit = glm.fit_glm(frame, design, "gamma")
+    shape = len(y) / fit.deviance
+    log_gamma = shape * np.log(shape * y / mu) - shape * y / mu - np.log(y) - math.lgamma(shape)
+    assert abs(fit.aic - (6 - 2 * log_gamma.sum())) < 1e-8
+    fit = glm.fit_glm(frame, design, "inverse.gaussian")
+    phi = fit.deviance / len(y)
+    log_density = -0.5 * np.log(2 * np.pi * phi * y ** 3) - (y - mu) ** 2 / (2 * phi * mu ** 2 * y)
+    assert abs(fit.aic - (6 - 2 * log_density.sum())) < 1e-8
+
+
+def test_logistic_fit_with_far_out_values(spark):
+    rng = np.random.default_rng(1)
+    x = np.r_[rng.normal(size=400), 400.0, 900.0, -700.0]
+    y = (rng.random(403) < 1 / (1 + np.exp(np.clip(-3.5 * x, -700, 700)))).astype(float)
+    frame, design = models.model_frame(
+        spark.createDataFrame([(float(a), float(b)) for a, b in zip(y, x)], "y double, x double"), "y", ["x"])
+    b0, b1 = glm.fit_glm(frame, design, "binomial").beta
+    left = y - 1 / (1 + np.exp(np.clip(-b0 - b1 * x, -700, 700)))
+    assert 2.5 < b1 < 5 and abs(left.sum()) < 1e-6 and abs((left * x).sum()) < 1e-6
+
+
+def test_responses_without_a_fit_are_refused(spark):
+    frame, design = models.model_frame(
+        spark.createDataFrame([(1.0, 1.0), (1.0, 2.0)], "y double, x double"), "y", ["x"])
+    with pytest.raises(ValueError, match="outside"):
+        glm.fit_glm(frame, design, "binomial")
+    with pytest.raises(ValueError, match="no complete rows"):
+        glm.fit_glm(frame.where("false"), design, "gamma")
 
 
 def test_elastic_net_optimality(spark):

@@ -24,6 +24,7 @@ from pyspark.sql.types import DoubleType
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def _reflect(cls: str, method: str, *args: Column) -> Column:
@@ -58,6 +59,12 @@ def f_upper_p_col(f: Column, d1: Column, d2: Column) -> Column:
         .otherwise(_reflect(_BETA, "regularizedBeta", x, d2 / 2.0, d1 / 2.0))
 
 
+def chi_square_upper_p_col(x: Column, df: Column) -> Column:
+    """P(X > x) of a chi-square variable: Q(df/2, x/2)."""
+    x, df = x.cast("double"), df.cast("double")
+    return F.when(x.isNotNull() & (df > 0), _reflect(_GAMMA, "regularizedGammaQ", df / 2.0, x / 2.0))
+
+
 # ---------------------------------------------------------------- scalars
 
 def normal_cdf(z: float) -> float:

@@ -138,11 +138,6 @@ def moments(df: DataFrame, col: str) -> DataFrame:
         F.when(ok, m4 / (m2 * m2)).alias("kurtosis"))
 
 
-def pearson(df: DataFrame, x: str, y: str, weight: str | None = None) -> Column:
-    """Aggregate expression for Pearson r (null when either column is constant)."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-
-
 def complete_pairs(df: DataFrame, x: str, y: str) -> DataFrame:
     xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
     return df.select(xc.alias("x"), yc.alias("y")).filter(
@@ -165,9 +160,9 @@ def _weighted_pearson(pairs: DataFrame, x: str, y: str, w: str) -> DataFrame:
 
 
 def corr_pearson(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Pearson r on complete pairs: one row ``n, estimate``."""
-    pairs = complete_pairs(df, x, y).groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))
-    return _weighted_pearson(pairs, "x", "y", "w")
+    """Pearson r on complete pairs: one row ``n, estimate``; null when either column is constant."""
+    r = F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y"))
+    return complete_pairs(df, x, y).agg(F.count(F.lit(1)).alias("n"), r.alias("estimate"))
 
 
 def corr_spearman(df: DataFrame, x: str, y: str) -> DataFrame:

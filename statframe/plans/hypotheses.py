@@ -62,6 +62,11 @@ def class_mass_pairwise(spark: SparkSession, data_dir: str, min_count: int = 100
     return inference.pairwise_rank_sum(df, "mass_g_log10", "recclass", p_adjust)
 
 
+def class_mass_kruskal(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
+    """Kruskal-Wallis test: does log mass differ among the frequent classes at all?"""
+    return inference.kruskal_wallis(frequent_classes(prepared(spark, data_dir), min_count), "mass_g_log10", "recclass")
+
+
 def class_mass_boxes(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
     """Box statistics of log mass per frequent class (a scenario step)."""
     boxes, _ = charts.boxplot_stats(frequent_classes(prepared(spark, data_dir), min_count),

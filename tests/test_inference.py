@@ -135,3 +135,17 @@ def test_pairwise_t(spark):
     s = math.sqrt(ssw / dfw)
     t = (allv["b"].mean() - allv["a"].mean()) / (s * math.sqrt(1 / 5 + 1 / 4))
     assert abs(res[("b", "a")] - dist.t_two_sided_p(t, dfw)) < 1e-12
+
+
+def test_kruskal_wallis(spark):
+    rows = [("a", 1.0), ("a", 2.0), ("a", 2.0), ("b", 2.0), ("b", 4.0), ("b", 5.0), (None, 6.0), (None, 7.0),
+            ("a", None), ("b", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = inference.kruskal_wallis(df, "v", "g").first()
+    # ranks: a 1, 3, 3; b 3, 5, 6; null 7, 8; one set of three equal values
+    plain = 12 / 72 * (7 ** 2 / 3 + 14 ** 2 / 3 + 15 ** 2 / 2) - 27
+    assert (got["n_classes"], got["n"], got["df"]) == (3, 8, 2)
+    assert abs(got["statistic"] - plain / (1 - 24 / 504)) < 1e-12
+    assert abs(got["p_value"] - math.exp(-got["statistic"] / 2)) < 1e-12  # two degrees of freedom
+    for odd in (df.where("g = 'a'"), df.where("v = 2"), df.where("false")):
+        assert inference.kruskal_wallis(odd, "v", "g").first()["statistic"] is None

@@ -17,6 +17,7 @@ from statframe.plans.common import prepared
 # mass_g_log10 ~ year*fall + reclat*fall, in model-matrix term order.
 DRIVER_TERMS = ["year", "fall", "reclat", ("year", "fall"), ("fall", "reclat")]
 PENALIZED_TERMS = ["year", "fall", "reclat", ("year", "fall")]
+ROW_KEY = ["id", "submitted_at"]
 FACTORIAL_TERMS = ["fall", "scientific_type", ("fall", "scientific_type")]
 
 
@@ -58,10 +59,25 @@ def residual_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return qq_points(mass_model_diagnostics(spark, data_dir), "std_residual")
 
 
+def _factorial_fit(spark: SparkSession, data_dir: str):
+    frame, design = models.model_frame(prepared(spark, data_dir), "mass_g_log10", FACTORIAL_TERMS, ROW_KEY)
+    return frame, design, models.fit_linear(frame, design)
+
+
 def mass_factorial_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequential ANOVA of log mass by fall, scientific type and their interaction."""
-    frame, design = models.model_frame(prepared(spark, data_dir), "mass_g_log10", FACTORIAL_TERMS)
-    return models.sequential_anova(models.fit_linear(frame, design), spark)
+    return models.sequential_anova(_factorial_fit(spark, data_dir)[2], spark)
+
+
+def mass_factorial_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-row fitted values, residuals and leverage of the factorial ANOVA, to judge its assumptions."""
+    frame, design, fit = _factorial_fit(spark, data_dir)
+    return models.diagnostics(frame, fit, design, ROW_KEY)
+
+
+def factorial_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal Q-Q points of the factorial ANOVA's standardized residuals."""
+    return qq_points(mass_factorial_diagnostics(spark, data_dir), "std_residual")
 
 
 def mass_year_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +89,6 @@ def mass_year_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.coefficient_table(fit.names, fit.beta, fit.cov, fit.df_residual, spark)
 
 
-ROW_KEY = ["id", "submitted_at"]
-
-
 def _found_frame(spark: SparkSession, data_dir: str):
     """Found (1) or seen to fall (0), on year, latitude and log mass."""
     df = prepared(spark, data_dir).filter(F.col("fall").isin("Found", "Fell"))

@@ -2,8 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from statframe.operators import glm, models
+from statframe.plans import modeling
+from statframe.plans.common import prepared
 
 REGRESSION = [(1., 1., "a"), (3., 2., "a"), (4., 3., "a"), (2., 1., "b"), (6., 2., "b"), (9., 3., "b"),
               (14., 4., "b")]
@@ -117,3 +120,14 @@ def test_elastic_net_optimality(spark):
     G1, c1, *_ = models.standardized_problem(s1)
     b1 = models.elastic_net_cd(G1, c1, s1.n, 0.3, 1.0)
     assert abs(b1[0] - models.soft(c1[0] / s1.n, 0.3) / (G1[0, 0] / s1.n)) < 1e-12
+
+
+def test_factorial_diagnostics_fit_the_cell_means(spark, data_root):
+    folder = f"{data_root}/odd"
+    cells = prepared(spark, folder).groupBy("fall", "scientific_type").agg(F.avg("mass_g_log10").alias("mean"))
+    means = np.array(sorted(r["mean"] for r in cells.collect()))
+    rows = modeling.mass_factorial_diagnostics(spark, folder).select("fitted", "leverage", "std_residual").collect()
+    assert abs(sum(r["leverage"] for r in rows) - len(means)) < 1e-6
+    fitted = np.array([r["fitted"] for r in rows])
+    assert np.abs(fitted[:, None] - means).min(1).max() < 1e-8
+    assert all(r["std_residual"] is not None for r in rows if r["leverage"] < 0.999)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +73,6 @@ def mass_factorial_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.diagnostics(frame, fit, design, ROW_KEY)
 
 
-def factorial_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normal Q-Q points of the factorial ANOVA's standardized residuals."""
-    return qq_points(mass_factorial_diagnostics(spark, data_dir), "std_residual")
-
-
 def mass_year_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the fall in mass level off?  A curved year trend and a latitude slope for each fall group."""
     df = prepared(spark, data_dir).withColumn("I(year^2)", F.col("year").cast("double") ** 2)

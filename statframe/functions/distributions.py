@@ -298,21 +298,26 @@ def _wilcoxon_counts(m: int, n: int) -> np.ndarray:
     return arr[: m * n + 1]
 
 
-def wilcoxon_two_sided_p(w: float, m: int, n: int, exact: bool, tie_sum: float = 0.0,
-                         correct: bool = True) -> float:
-    """Two-sided rank-sum p-value: exact law or normal with continuity and tie corrections."""
+def wilcoxon_p(w: float, m: int, n: int, exact: bool, tie_sum: float = 0.0,
+               alternative: str = "two.sided") -> float:
+    """Rank-sum p-value: exact law, or normal with continuity and tie corrections.
+
+    ``greater`` is small when the first group's values (m of them) are the larger
+    ones.  NaN when all values are equal.
+    """
+    above = w - m * n / 2.0
+    if alternative == "two.sided":
+        one_sided = wilcoxon_p(w, m, n, exact, tie_sum, "greater" if above > 0 else "less")
+        return one_sided if math.isnan(one_sided) else min(1.0, 2.0 * one_sided)
+    if alternative == "less":  # the law of W is symmetric about m n / 2
+        w, above = m * n - w, -above
     if exact:
-        mean = m * n / 2.0
-        if w > mean:
-            p = 1.0 - wilcoxon_exact_cdf(w - 1, m, n)
-        else:
-            p = wilcoxon_exact_cdf(w, m, n)
-        return min(1.0, 2.0 * p)
+        return wilcoxon_exact_cdf(m * n - w, m, n)
     N = m + n
-    z = w - m * n / 2.0
     sigma = math.sqrt(max(0.0, m * n / 12.0 * ((N + 1) - tie_sum / (N * (N - 1)))))  # rounding can take it below zero
-    if sigma == 0:
-        return float("nan")
-    corr = 0.5 * math.copysign(1.0, z) if correct and z != 0 else 0.0
-    z = (z - corr) / sigma
-    return min(1.0, 2.0 * normal_sf(abs(z)))
+    return normal_sf((above - 0.5) / sigma) if sigma > 0 else math.nan
+
+
+def wilcoxon_two_sided_p(w: float, m: int, n: int, exact: bool, tie_sum: float = 0.0) -> float:
+    """Two-sided :func:`wilcoxon_p`."""
+    return wilcoxon_p(w, m, n, exact, tie_sum)

@@ -82,14 +82,17 @@ def boxplot_stats(df: DataFrame, y: str, by: list[str] | tuple = (),
     return boxes, outliers
 
 
-def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512,
-        cutoff_bandwidths: float = 12.0) -> DataFrame:
+# exp(-z^2 / 2) is zero in double precision from here on.
+KERNEL_REACH = 39.0
+
+
+def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512) -> DataFrame:
     """Gaussian kernel density per group on ``points`` shared grid points.
 
     Bandwidth h = 0.9·min(sd, IQR/1.34)·n^-0.2 (sd alone when the IQR is 0);
     groups with fewer than 2 values, or only equal ones, drop.  Rows collapse to distinct values
-    with counts; each value contributes only to grid points within
-    ``cutoff_bandwidths``·h, where the kernel is above 1e-31 of its peak.
+    with counts; each value contributes to all grid points where its kernel is
+    not zero in double precision.
     """
     by = list(by)
     data = filter_finite(df.withColumn("_x", F.col(x).cast("double")), "_x")
@@ -115,8 +118,8 @@ def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512,
     vc = ranks.select(*by, "_x", "cnt")
     joined = null_safe_join(vc, stats, by) if by else vc.join(F.broadcast(stats))
     if step > 0:
-        jlo = F.greatest(F.ceil((F.col("_x") - cutoff_bandwidths * F.col("h") - F.lit(lo)) / F.lit(step)), F.lit(0))
-        jhi = F.least(F.floor((F.col("_x") + cutoff_bandwidths * F.col("h") - F.lit(lo)) / F.lit(step)),
+        jlo = F.greatest(F.ceil((F.col("_x") - KERNEL_REACH * F.col("h") - F.lit(lo)) / F.lit(step)), F.lit(0))
+        jhi = F.least(F.floor((F.col("_x") + KERNEL_REACH * F.col("h") - F.lit(lo)) / F.lit(step)),
                       F.lit(points - 1))
     else:
         jlo, jhi = F.lit(0), F.lit(points - 1)

@@ -30,6 +30,13 @@ def fall_mass_rank_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.withColumnsRenamed({"n_1": "n_fell", "n_2": "n_found"})
 
 
+def falls_heavier_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are observed falls heavier than finds within each scientific type?  One-sided, Holm adjusted."""
+    res = inference.rank_sum_within(prepared(spark, data_dir), "mass_g_log10", "fall", FALL_LEVELS,
+                                    "scientific_type", "greater")
+    return res.withColumnsRenamed({"n_1": "n_fell", "n_2": "n_found"})
+
+
 def fall_group_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS normality of standardized log mass within each fall group (a scenario step)."""
     df = prepared(spark, data_dir)
@@ -90,10 +97,8 @@ def pairwise_significance_cells(spark: SparkSession, data_dir: str) -> DataFrame
 def adjust_pairwise_p_values(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
     """The class-pair rank-sum p-values under every supported multiple-testing correction."""
     df = frequent_classes(prepared(spark, data_dir), min_count)
-    raw = inference.rank_sum_pairs(df, "mass_g_log10", "recclass")
-    base = spark.createDataFrame(
-        [(r.group1, r.group2, None if r.p_value != r.p_value else float(r.p_value))
-         for r in raw.itertuples(index=False)], "group1 string, group2 string, p_raw double")
+    base = (inference.rank_sum_pairs(df, "mass_g_log10", "recclass")
+            .select("group1", "group2", F.col("p_value").alias("p_raw")).checkpoint())  # read once per method
     parts = [inference.adjust_p_values(base, "p_raw", m, tiebreak=["group1", "group2"])
              .withColumn("method", F.lit(m)) for m in P_ADJUST_METHODS]
     return describe.union_all(parts).select("group1", "group2", "method", "p_raw", "p_adjusted")

@@ -37,7 +37,7 @@ def _brute_u(x, y):
 def test_pairwise_rank_sum_matches_brute_force(spark):
     rng = np.random.default_rng(3)
     groups = {g: list(rng.integers(0, 30, size=n)) for g, n in (("a", 60), ("b", 45), ("c", 80), (None, 55))}
-    res = inference.rank_sum_pairs(_frame(spark, groups), "v", "g")
+    res = inference.rank_sum_pairs(_frame(spark, groups), "v", "g").toPandas()
     for r in res.itertuples(index=False):
         x, y = groups[r.group1], groups[r.group2]
         assert abs(r.statistic - _brute_u(x, y)) < 1e-9
@@ -50,22 +50,52 @@ def test_pairwise_rank_sum_matches_brute_force(spark):
 
 
 def test_pair_counts_with_many_buckets(spark):
-    from pyspark.sql import functions as F
     from statframe.operators.pairstats import pair_counts
     rng = np.random.default_rng(5)
     data = [(int(g), float(v)) for g, v in zip(rng.integers(0, 4, 400), rng.integers(0, 50, 400))]
     df = spark.createDataFrame(data, "g int, v double")
     by = {g: [v for gg, v in data if gg == g] for g in range(4)}
-    # Small budgets force many value blocks and many chunks per block.
+    # Small budgets force many value blocks and many chunks per block; both orders cover all pairs.
     for cells, block in ((40, 10**9), (40, 30), (10**6, 25)):
-        pc = pair_counts(df, "v", "g", 4, cell_budget=cells, block_rows=block)
-        for a, b in itertools.permutations(range(4), 2):
-            assert abs(pc.u[a, b] - _brute_u(by[a], by[b])) < 1e-9
-            va, vb = np.array(by[a]), np.array(by[b])
-            t = np.unique(np.concatenate([va, vb]), return_counts=True)[1].astype(float)
-            assert abs(pc.ties[a, b] - np.sum(t ** 3 - t)) < 1e-9
-        assert list(pc.n) == [len(by[g]) for g in range(4)]
-    assert F is not None
+        for levels in ([0, 1, 2, 3], [3, 2, 1, 0]):
+            pairs = pair_counts(df, "v", "g", levels, cell_budget=cells, block_rows=block).collect()
+            assert {(r["group1"], r["group2"]) for r in pairs} == {
+                (levels[i], levels[j]) for i in range(4) for j in range(i)}
+            for r in pairs:
+                a, b = by[r["group1"]], by[r["group2"]]
+                t = np.unique(np.concatenate([a, b]), return_counts=True)[1].astype(float)
+                assert abs(r["u"] - _brute_u(a, b)) < 1e-9 and abs(r["ties"] - np.sum(t ** 3 - t)) < 1e-9
+                assert (r["n1"], r["n2"]) == (len(a), len(b))
+
+
+def test_one_sided_rank_sum_within_each_type(spark):
+    rng = np.random.default_rng(8)
+    rows = [("few", "Fell", 3.0), ("few", "Fell", 5.0), ("few", "Found", 1.0), ("few", "Found", 4.0),
+            ("few", "Found", 2.0), ("equal", "Fell", 1.0), ("equal", "Found", 1.0), ("equal", "Found", 1.0),
+            ("one sided", "Fell", 1.0), ("few", "other", 9.0), ("few", "Fell", float("nan"))]
+    rows += [(None, g, float(v)) for g, n in (("Fell", 70), ("Found", 90)) for v in rng.integers(0, 40, n)]
+    df = spark.createDataFrame(rows, "type string, fall string, v double")
+    got = {r["type"]: r for r in inference.rank_sum_within(df, "v", "fall", ["Fell", "Found"], "type",
+                                                           "greater").collect()}
+    assert set(got) == {"few", "equal", None}
+    # W at least as large among all ways to choose which two of the five values are falls
+    as_large = [sum(c) - 3 >= 5 for c in itertools.combinations(range(1, 6), 2)]
+    assert got["few"]["statistic"] == 5 and abs(got["few"]["p_value"] - np.mean(as_large)) < 1e-12
+    assert got["equal"]["statistic"] == 1 and got["equal"]["p_value"] is None and got["equal"]["p_adjusted"] is None
+    x, y = ([v for t, g, v in rows if t is None and g == fall] for fall in ("Fell", "Found"))
+    t = np.unique(x + y, return_counts=True)[1].astype(float)
+    sigma = math.sqrt(70 * 90 / 12 * (161 - np.sum(t ** 3 - t) / (160 * 159)))
+    p = 1 - dist.normal_cdf((_brute_u(x, y) - 70 * 90 / 2 - 0.5) / sigma)
+    assert got[None]["statistic"] == _brute_u(x, y) and abs(got[None]["p_value"] - p) < 1e-12
+    ps = [got["few"]["p_value"], p]
+    assert abs(got[None]["p_adjusted"] - min(1, 2 * p if p <= ps[0] else max(p, 2 * ps[0]))) < 1e-12
+
+
+def test_rank_sum_alternatives():
+    for exact in (True, False):
+        less, greater = (dist.wilcoxon_p(14, 5, 6, exact, 0.0, a) for a in ("less", "greater"))
+        assert abs(dist.wilcoxon_p(14, 5, 6, exact) - 2 * min(less, greater)) < 1e-12 and less + greater > 1
+    assert dist.wilcoxon_p(15, 5, 6, False) == 1.0
 
 
 def test_p_adjust(spark):
@@ -86,10 +116,17 @@ def test_p_adjust(spark):
 
 
 def test_hommel_against_definition():
-    # Hommel's adjusted p for m = 2 is max(p_i, min over... ) = simple closed forms.
-    p = np.array([0.02, 0.04])
-    out = inference.hommel_adjust(p)
-    assert np.allclose(out, [0.04, 0.04])
+    assert np.allclose(inference.hommel_adjust(np.array([0.02, 0.04])), [0.04, 0.04])
+    rng = np.random.default_rng(4)
+    for m in (1, 2, 3, 5, 7):
+        for scale in (1.0, 0.1, 0.01):
+            p = np.round(rng.random(m) ** 2 * scale, 3)  # rounding makes some equal
+            largest = np.zeros(m)
+            for size in range(1, m + 1):
+                for chosen in itertools.combinations(range(m), size):
+                    simes = np.min(size * np.sort(p[list(chosen)]) / np.arange(1, size + 1))
+                    largest[list(chosen)] = np.maximum(largest[list(chosen)], simes)
+            assert np.allclose(inference.hommel_adjust(p), np.minimum(largest, 1), atol=1e-12)
 
 
 def test_correlations(spark):

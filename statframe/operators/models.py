@@ -403,6 +403,8 @@ def elastic_net_cd(G: np.ndarray, c: np.ndarray, n: float, lam: float, alpha: fl
             exact = _active_set_solution(G, c, n, l1, l2, b)
             if exact is not None:
                 return exact
+    else:
+        raise ValueError(f"elastic net: not converged after {max_sweeps} sweeps at penalty {lam}")
     return b
 
 

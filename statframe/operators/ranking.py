@@ -169,15 +169,10 @@ def with_row_positions(df: DataFrame, order: list[Column], name: str = "rank") -
     """
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
-    counts = (ordered.groupBy(F.spark_partition_id().alias("_pid"))
-              .agg(F.count(F.lit(1)).alias("_c")).orderBy("_pid").collect())
-    offsets, acc = {}, 0
-    for r in counts:  # one entry per partition, not per row
-        offsets[r["_pid"]] = acc
-        acc += r["_c"]
-    if not offsets:
-        return ordered.withColumn(name, F.lit(None).cast("long"))
-    omap = F.create_map(*[x for k, v in offsets.items() for x in (F.lit(k), F.lit(v))])
+    counts = dict(ordered.groupBy(F.spark_partition_id()).count().collect())  # one entry per partition, not per row
+    before = [0]
+    for partition in range(max(counts, default=0)):
+        before.append(before[-1] + counts.get(partition, 0))
     local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return ordered.withColumn(
-        name, (F.element_at(omap, F.spark_partition_id()) + local + F.lit(1)).cast("long"))
+        name, (F.get(F.lit(before), F.spark_partition_id()) + local + F.lit(1)).cast("long"))

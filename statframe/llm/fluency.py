@@ -1,14 +1,15 @@
 """Language-model scoring by masked pseudo-likelihood.
 
-Every token is predicted from its neighbours on both sides, and the logarithms
-of the probabilities add up to a document's score.  Tokens are word classes:
-the most frequent words of the corpus stand for themselves, all others fall
-into classes by how common they are and how they are written.
-
-All documents contribute to the model.  Spark counts each word, then each
-(left, middle, right) triple of classes; a small network is trained in numpy on
-those counts, whose number is bounded by the classes.  Its predictions for all
-contexts form a table, so that scoring a token is one look-up.
+Every word is predicted from its neighbours on both sides, and the logarithms of
+the probabilities add up to a document's score.  A word's probability is that of
+its class among the neighbours, from a small network, times its share of all
+words of that class in the corpus.  The most frequent words are classes of their
+own; all others fall into classes by how common they are and how they are written.
+
+All documents contribute to the model.  Spark counts every word of the corpus in
+a table that grows with it.  Executors hold the most frequent words in memory;
+the counts of all others are joined to the texts.  Each task trains the network on
+words masked in its own texts, and the weights are averaged.
 """
 
 from __future__ import annotations
@@ -22,41 +23,133 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.llm.rows import map_text
-from statframe.llm.words import hash_words, per_text, pieces, split_words, text_bytes
+from statframe.llm.words import hash_words, mix, per_text, pieces, split_words, text_bytes
+from statframe.session import ensure_checkpoint_dir
 from statframe.sources.tables import read_table
 
-#: Word classes, and how many of them are single words; one class marks the ends of a text.
+#: Word classes, and how many of them are single words; one class marks what lies outside a text.
 CLASSES, SINGLE = 128, 91
 EDGE = CLASSES - 1
-#: Words whose corpus frequency is known when classes are assigned; all others count as rare.
+#: Most frequent words, which executors hold in memory; the others' counts are joined.
 KNOWN_WORDS = 50_000
+#: Neighbours on each side that a word is predicted from, and units of the network's hidden layer.
+SIDE, HIDDEN = 3, 32
+#: In training, one word in MASKED is predicted, in batches, with at least STEPS steps in each task.
+MASKED, BATCH, STEPS = 6, 512, 300
+#: Words that one training task has at least, if the corpus has as many.
+TASK_WORDS = 1_000_000
+
+_NEAR = [k for k in range(-SIDE, SIDE + 1) if k]
+_SHAPES = ((len(_NEAR) * CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+_CUTS = np.cumsum([np.prod(shape) for shape in _SHAPES])
+#: Fractions are summed as whole multiples of 1 / UNIT, so that the order of the rows does not matter.
+UNIT = 1 << 16
 
 _CAPITAL, _DIGIT, _MARK = (np.isin(np.arange(256), list(chars)) for chars in (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>@/\\_=+~^{}[]!"))
 
 
 @dataclass
-class Classes:
-    """Assigns word classes: hashes of known words, sorted, and the rank of each by frequency."""
+class Known:
+    """The most frequent words: sorted hashes, and the rank by frequency and the count of each."""
 
     words: np.ndarray
     ranks: np.ndarray
+    counts: np.ndarray
 
-    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word of the texts, and each text's first word."""
+    def classes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hash, class and count (0 if not known) of each word of the texts, and each text's first word."""
         data, offsets = text_bytes(texts)
         starts, ends, first = split_words(data, offsets)
         hashes, size = hash_words(data, starts, ends), ends - starts
+        rank, count = np.full(len(hashes), KNOWN_WORDS), np.zeros(len(hashes), np.int64)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            rank = np.where(self.words[at] == hashes, self.ranks[at], KNOWN_WORDS)
-        else:
-            rank = np.full(len(hashes), KNOWN_WORDS)
+            found = self.words[at] == hashes
+            rank, count = np.where(found, self.ranks[at], rank), np.where(found, self.counts[at], count)
         bounds = np.concatenate((starts, [len(data)]))
         capitals, digits, marks = (per_text(kind[data], bounds) for kind in (_CAPITAL, _DIGIT, _MARK))
         shape = np.select([marks > 0, digits > 0, capitals > 1, size > 16, size > 8], [1, 2, 3, 4, 5], 0)
         common = np.digitize(rank, (500, 2500, 10_000, KNOWN_WORDS))
-        return np.where(rank < SINGLE, rank, SINGLE + common * 6 + shape), first
+        return hashes, np.where(rank < SINGLE, rank, SINGLE + common * 6 + shape).astype(np.uint8), count, first
+
+
+class Network:
+    """Predicts a word's class from those of its neighbours; ``flat`` holds all weights."""
+
+    def __init__(self, flat: np.ndarray) -> None:
+        self.flat = flat
+        self.near, self.near_bias, self.out, self.out_bias = (
+            part.reshape(shape) for part, shape in zip(np.split(flat, _CUTS[:-1]), _SHAPES))
+
+    def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden layer and log-probabilities of all classes; ``near`` has a row per neighbour."""
+        hidden = self.near_bias + self.near[near[0]]
+        for k, classes in enumerate(near[1:], 1):
+            hidden += self.near[classes + k * CLASSES]
+        np.tanh(hidden, out=hidden)
+        logs = hidden @ self.out
+        logs += self.out_bias
+        logs -= logs.max(1, keepdims=True)
+        logs -= np.log(np.exp(logs).sum(1, keepdims=True))
+        return hidden, logs
+
+    def log_probs(self, classes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log-probability of each word's class among its neighbours."""
+        out, (padded, spot) = np.zeros(len(classes)), _pad(classes, first)
+        for at in range(0, len(classes), 4096):
+            part = slice(at, at + 4096)
+            _, logs = self.forward(_neighbours(padded, spot[part]))
+            out[part] = logs[np.arange(len(logs)), classes[part]]
+        return out
+
+    def train(self, near: np.ndarray, own: np.ndarray) -> None:
+        """Fit the weights with Adam; each column of ``near`` has the neighbours of one word of class ``own``."""
+        random, size = np.random.default_rng(5), min(BATCH, len(own))
+        steps = max(STEPS, len(own) // size)
+        mean, spread, slope = (Network(np.zeros_like(self.flat)) for _ in range(3))
+        for step in range(steps):
+            at = step % (len(own) // size) * size
+            if at == 0:
+                order = random.permutation(len(own))
+            some = order[at:at + size]
+            hidden, logs = self.forward(near[:, some])
+            error = np.exp(logs)
+            error[np.arange(size), own[some]] -= 1
+            error /= size
+            back = (error @ self.out.T) * (1 - hidden * hidden)
+            marks = np.zeros((size, len(self.near)), np.float32)
+            for k, classes in enumerate(near[:, some]):
+                marks[np.arange(size), classes + k * CLASSES] = 1
+            slope.near[:], slope.near_bias[:] = marks.T @ back, back.sum(0)
+            slope.out[:], slope.out_bias[:] = hidden.T @ error, error.sum(0)
+            mean.flat += 0.1 * (slope.flat - mean.flat)
+            spread.flat += 0.01 * (slope.flat**2 - spread.flat)
+            pace = 0.01 * (1 - step / steps) / (1 - 0.9**(step + 1))
+            self.flat -= pace * mean.flat / (np.sqrt(spread.flat / (1 - 0.99**(step + 1))) + 1e-8)
+
+
+@dataclass
+class Model:
+    """Counts of all words (``word``, ``n``), the known ones, words in each class, and the network."""
+
+    counts: DataFrame
+    known: Known
+    totals: np.ndarray
+    network: Network
+
+
+def _pad(classes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes with SIDE times EDGE around each text, and where each word stands among them."""
+    text = np.repeat(np.arange(1, len(first)), np.diff(first))
+    spot = np.arange(len(classes)) + SIDE * text
+    padded = np.full(len(classes) + SIDE * len(first), EDGE, np.int64)
+    padded[spot] = classes
+    return padded, spot
+
+
+def _neighbours(padded: np.ndarray, spot: np.ndarray) -> np.ndarray:
+    return np.stack([padded[spot + k] for k in _NEAR])
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -72,102 +165,95 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def find_classes(docs: DataFrame, text_col: str = "text") -> Classes:
-    """Rank the KNOWN_WORDS most frequent words of the corpus; ties go by hash."""
-    top = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).select("word").toPandas()
+def most_frequent(counts: DataFrame) -> Known:
+    """The most frequent words, KNOWN_WORDS at most; of words equally frequent, all or none."""
+    sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fits = sizes["n"][sizes["count"].cumsum() <= KNOWN_WORDS]
+    top = counts.where(F.col("n") >= (int(fits.min()) if len(fits) else 1 << 62)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
-    return Classes(words[order], order)
-
+    return Known(words[order], order, top["n"].to_numpy(np.int64)[order])
 
-def _contexts(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Number of each word's (left, right, own) triple; a text's ends count as class EDGE."""
-    left, right = np.roll(classes, 1), np.roll(classes, -1)
-    full = np.diff(first) > 0
-    left[first[:-1][full]] = EDGE
-    right[first[1:][full] - 1] = EDGE
-    return (left * CLASSES + right) * CLASSES + classes
 
-
-def triple_counts(docs: DataFrame, classes: Classes, text_col: str = "text") -> np.ndarray:
-    """How often each class stands between each two, over all texts: contexts by classes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _train_task(known: Known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Weights trained on one task's texts, times the words masked; then that number, and the words in each class."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near, own, totals = [], [], np.zeros(CLASSES, np.int64)
         for piece in pieces(batches, "text"):
-            cells, n = np.unique(_contexts(*classes.of(piece.column("text"))), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
-
-    texts = docs.select(F.col(text_col).cast("string").alias("text"))
-    rows = texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    out = np.zeros(CLASSES**3)
-    found = rows.select(F.col("cell").cast("int"), "n").toPandas()  # CLASSES**3 rows at most
-    out[found["cell"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(CLASSES**2, CLASSES)
-
-
-def train_network(counts: np.ndarray, width: int = 16, hidden: int = 64, steps: int = 240, seed: int = 5) -> np.ndarray:
-    """Log-probability of each class in each context, from a two-layer network fitted with Adam.
-
-    ``counts`` are the triple counts.  Each step takes a random part of the
-    contexts, in proportion to how often they occur.
-    """
-    random = np.random.default_rng(seed)
-    sizes = counts.sum(1)
-    total = np.log((counts.sum(0) + 1) / (counts.sum() + CLASSES))
-    shapes = {"left": (CLASSES, width), "right": (CLASSES, width), "in": (2 * width, hidden), "out": (hidden, CLASSES)}
-    net = {k: random.normal(0, 0.3 / np.sqrt(v[0] if k in ("in", "out") else 1), v).astype(np.float32)
-           for k, v in shapes.items()}
-    net |= {"in_bias": np.zeros(hidden, np.float32), "out_bias": total.astype(np.float32)}
-    mean, spread = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
-
-    def forward(context: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        x = np.hstack((net["left"][context // CLASSES], net["right"][context % CLASSES]))
-        h = np.tanh(x @ net["in"] + net["in_bias"])
-        z = h @ net["out"] + net["out_bias"]
-        z -= z.max(1, keepdims=True)
-        return x, h, z - np.log(np.exp(z).sum(1, keepdims=True))
-
-    for step in range(1, steps + 1 if sizes.any() else 1):
-        context = random.choice(len(counts), 2048, p=sizes / sizes.sum())
-        target = (counts[context] / sizes[context, None]).astype(np.float32)
-        x, h, logs = forward(context)
-        dz = (np.exp(logs) - target) / len(context)
-        dh = (dz @ net["out"].T) * (1 - h * h)
-        dx = dh @ net["in"].T
-        slope = {"out": h.T @ dz, "out_bias": dz.sum(0), "in": x.T @ dh, "in_bias": dh.sum(0),
-                 "left": np.zeros_like(net["left"]), "right": np.zeros_like(net["right"])}
-        np.add.at(slope["left"], context // CLASSES, dx[:, :width])
-        np.add.at(slope["right"], context % CLASSES, dx[:, width:])
-        for k, g in slope.items():
-            mean[k] += 0.1 * (g - mean[k])
-            spread[k] += 0.01 * (g * g - spread[k])
-            net[k] -= 0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(spread[k] / (1 - 0.99**step)) + 1e-8)
-    return np.vstack([forward(np.arange(at, at + CLASSES))[2] for at in range(0, CLASSES**2, CLASSES)])
-
-
-def score(docs: DataFrame, classes: Classes, logs: np.ndarray, text_col: str = "text",
-          keep: Sequence[str] | None = None) -> DataFrame:
+            hashes, classes, _, first = known.classes(piece.column("text"))
+            totals += np.bincount(classes, minlength=CLASSES)
+            masked = mix(hashes + np.arange(len(hashes), dtype=np.uint64)) % np.uint64(MASKED) == 0
+            padded, spot = _pad(classes, first)
+            near.append(_neighbours(padded, spot[masked]).astype(np.uint8))
+            own.append(classes[masked])
+        n = sum(map(len, own))
+        if not totals.any():
+            return
+        network = Network(np.random.default_rng(5).normal(0, 0.1, _CUTS[-1]).astype(np.float32))
+        network.out_bias[:] = np.log((totals + 0.1) / totals.sum())
+        if n:
+            network.train(np.hstack(near).astype(np.int64), np.concatenate(own))
+        weights = np.rint(network.flat.astype(np.float64) * max(n, 1) * UNIT).astype(np.int64)
+        values = np.concatenate((weights, [max(n, 1)], totals))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
+    return run
+
+
+def fit(docs: DataFrame, text_col: str = "text") -> Model:
+    """Count all words of the texts and train the network on them."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = word_counts(docs, text_col).checkpoint()
+    known = most_frequent(counts)
+    tasks = (counts.agg(F.sum("n")).first()[0] or 0) // TASK_WORDS + 1
+    texts = docs.select(F.col(text_col).cast("string").alias("text")).coalesce(tasks)
+    found = (texts.mapInArrow(_train_task(known), "place long, value long")
+             .groupBy("place").agg(F.sum("value").alias("value")).toPandas())  # as many rows as weights
+    values = np.zeros(_CUTS[-1] + 1 + CLASSES)
+    values[found["place"].to_numpy(np.int64)] = found["value"].to_numpy()
+    weights, n, totals = np.split(values, [_CUTS[-1], _CUTS[-1] + 1])
+    return Model(counts, known, totals, Network((weights / max(n[0], 1) / UNIT).astype(np.float32)))
+
+
+def score(docs: DataFrame, model: Model, text_col: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """The kept columns (None: all) with ``n_words``, ``log_prob`` (the sum) and ``mean_log_prob``.
 
-    A null or empty text has no words, the sum 0 and a null mean.  Repeated rows
-    get equal scores.
+    A word that the model's corpus lacks counts as if it stood there once.  A null
+    or empty text has no words, the sum 0 and a null mean.  Repeated rows get equal
+    scores.
     """
-    table = docs.sparkSession.sparkContext.broadcast((classes, logs.astype(np.float32).ravel()))
+    ensure_checkpoint_dir(docs.sparkSession)
+    table = docs.sparkSession.sparkContext.broadcast((model.known, np.log(model.totals + 1), model.network.flat))
 
     def work() -> Callable[[pa.Array], list[pa.Array]]:
+        known, totals, flat = table.value
+        network = Network(flat)
+
         def run(texts: pa.Array) -> list[pa.Array]:
-            known, flat = table.value
-            of, first = known.of(texts)
-            total = np.concatenate(([0.0], np.cumsum(flat[_contexts(of, first)], dtype=np.float64)))
-            sums = total[first[1:]] - total[first[:-1]]
-            n = np.diff(first)
-            return [pa.array(n, pa.int64()), pa.array(sums), pa.array(sums / np.maximum(n, 1), mask=n == 0)]
+            hashes, classes, count, first = known.classes(texts)
+            logs = network.log_probs(classes, first) + np.log(np.maximum(count, 1)) - totals[classes]
+            sums = per_text(np.rint(logs * UNIT).astype(np.int64), first)
+            rare = count == 0
+            ends = np.concatenate(([0], np.cumsum(per_text(rare, first)))).astype(np.int32)
+            return [pa.array(np.diff(first), pa.int64()), pa.array(sums),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[rare].view(np.int64)))]
         return run
 
-    return map_text(docs, text_col, keep, work, "n_words long, log_prob double, mean_log_prob double")
+    keep = list(docs.columns if keep is None else keep)
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in keep]).alias("row"),
+                       F.col(f"`{text_col}`").alias("text"))
+    scored = map_text(rows, "text", ["row"], work, "n_words long, known long, rare array<long>")
+    scored = scored.withColumn("at", F.monotonically_increasing_id()).checkpoint()  # fixes the numbers
+    logs = F.round(F.log(F.coalesce("n", F.lit(1))) * UNIT).cast("long")
+    rare = (scored.select("at", F.explode("rare").alias("word")).join(model.counts, "word", "left")
+            .groupBy("at").agg(F.sum(logs).alias("more")))
+    total = (F.col("known") + F.coalesce("more", F.lit(0))) / UNIT
+    new = {"n_words": F.col("n_words"), "log_prob": total, "mean_log_prob": F.when(F.col("n_words") > 0, total / F.col("n_words"))}
+    return scored.drop("rare").join(rare, "at", "left").select(
+        *[F.col(f"row.`{c}`") for c in keep if c.lower() not in new], *[c.alias(name) for name, c in new.items()])
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-log-likelihood of every document under a model of the whole table."""
     docs = read_table(spark, data_dir, "documents")
-    classes = find_classes(docs)
-    return score(docs, classes, train_network(triple_counts(docs, classes)), keep=["doc_id"])
+    return score(docs, fit(docs), keep=["doc_id"])

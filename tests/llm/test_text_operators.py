@@ -4,6 +4,7 @@ All texts are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -219,9 +220,27 @@ def test_fluency_prefers_usual_word_order(spark):
     pick = random.Random(2)
     rows = [(k, " ".join(w for _ in range(30) for w in ("the", pick.choice(["cat", "dog"]), "sat", "."))) for k in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    classes = fluency.find_classes(table)
-    logs = fluency.train_network(fluency.triple_counts(table, classes))
+    model = fluency.fit(table)
     mixed = [(1, rows[0][1]), (2, " ".join(sorted(rows[0][1].split()))), (3, None), (4, "")]
-    found = {r.doc_id: r for r in fluency.score(spark.createDataFrame(mixed, table.schema), classes, logs).collect()}
+    found = {r.doc_id: r for r in fluency.score(spark.createDataFrame(mixed, table.schema), model).collect()}
     assert found[1].mean_log_prob > found[2].mean_log_prob + 1
     assert found[3].log_prob == 0 and found[4].mean_log_prob is None
+
+
+def test_fluency_counts_every_word_and_sees_several_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(fluency, "KNOWN_WORDS", 100)
+    pick = random.Random(3)
+    often, seldom = [f"w{k}" for k in range(100)], [f"r{k}" for k in range(60)]
+    rows = [(k, " ".join(x for _ in range(40) for x in (first, "then", pick.choice(often[2:]), "b" if first == "w0" else "c")))
+            for k in range(300) for first in [often[k % 2]]]
+    rows += [(1000 + k, " ".join(seldom[:k + 1])) for k in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fluency.fit(table)
+    assert model.counts.count() == len({w for _, text in rows for w in text.split()})
+    assert 0 < len(model.known.words) <= 100
+    asked = ["then r3 then", "then r50 then", "then r999 then", "w0 then w5 b", "w1 then w5 b"]
+    asked = spark.createDataFrame(list(enumerate(asked)), table.schema)
+    logs = [r.log_prob for r in fluency.score(asked, model).orderBy("doc_id").collect()]
+    assert logs[0] - logs[1] == pytest.approx(math.log(57 / 10), abs=1e-3)
+    assert logs[1] - logs[2] == pytest.approx(math.log(10), abs=1e-3)
+    assert logs[3] > logs[4] + 1

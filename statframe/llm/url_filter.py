@@ -4,7 +4,8 @@ A rule names a host and the beginning of a path and holds for the host and all
 its subdomains; of several that fit, the longest decides.  A URL without a rule
 is judged by its words: one strict term, or several different soft terms, block
 it.  A term counts only where letters or digits border neither of its ends, so
-``bet`` is not found in ``alphabet``.
+``bet`` is not found in ``alphabet``; its other forms are listed with it and
+count as the same term.
 """
 
 from __future__ import annotations
@@ -17,11 +18,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statframe.sources.tables import read_table
 
-#: One of these in a URL blocks it.
-STRICT_TERMS = ("casino", "porn", "porno", "xxx", "spam", "viagra", "escort", "warez")
+#: One of these in a URL blocks it.  Forms of one term stand together, with blanks between them.
+STRICT_TERMS = (
+    # adult
+    "adult adults", "porn porno porns pornos pornography pornographic", "xxx", "sex sexo", "sexy sexier sexiest", "sexcam sexcams",
+    "nude nudes nudity", "naked", "erotic erotica erotik", "escort escorts", "hentai", "milf milfs", "fetish fetishes", "bdsm",
+    "hardcore", "softcore", "camgirl camgirls", "webcamsex", "striptease stripteases", "stripper strippers", "hooker hookers",
+    "swinger swingers", "threesome threesomes", "gangbang gangbangs", "blowjob blowjobs", "handjob handjobs", "cumshot cumshots",
+    "creampie creampies", "orgasm orgasms", "orgy orgies", "masturbate masturbating masturbation", "dildo dildos",
+    "boobs boobies", "tits titties", "pussy pussies", "slut sluts", "whore whores", "fuck fucks fucked fucking", "nsfw", "upskirt upskirts",
+    "onlyfans", "playboy", "hookup hookups",
+    # gambling, drugs by post, stolen software, bulk mail
+    "casino casinos", "viagra", "cialis", "levitra", "warez", "keygen keygens", "spam spams spammer spammers spamming")
 #: Several different ones of these block it.
-SOFT_TERMS = ("win", "bet", "cheap", "pills", "free", "bonus", "loan", "ads", "track", "sexy", "jackpot", "crack",
-              "adult", "dating")
+SOFT_TERMS = (
+    # gambling
+    "bet bets betting bettor bettors", "gamble gambles gambler gamblers gambling", "wager wagers wagering", "poker", "slot slots",
+    "roulette", "blackjack", "baccarat", "bingo", "jackpot jackpots", "lottery lotteries lotto", "sportsbook sportsbooks",
+    "bookmaker bookmakers bookie bookies", "odds", "win wins winner winners winning",
+    # offers
+    "free freebie freebies", "bonus bonuses", "cheap cheaper cheapest", "discount discounts discounted", "coupon coupons", "promo promos",
+    "deal deals", "prize prizes", "giveaway giveaways", "clearance", "replica replicas", "wholesale",
+    # money
+    "loan loans", "payday", "credit credits", "debt debts", "mortgage mortgages", "cash", "refinance refinancing", "forex",
+    "crypto", "bitcoin bitcoins", "invest investing", "earn earning earnings", "rich", "money",
+    # medicines
+    "pill pills", "pharmacy pharmacies", "drug drugs", "meds", "prescription prescriptions", "steroid steroids", "diet diets", "slimming",
+    # stolen software and films
+    "crack cracks cracked", "serial serials", "torrent torrents", "pirate pirates pirated", "hack hacks hacked", "cheat cheats",
+    "nulled", "download downloads",
+    # advertising
+    "ad ads advert adverts", "track tracks tracker trackers tracking", "popup popups", "banner banners", "affiliate affiliates",
+    "click clicks", "sponsor sponsors sponsored", "traffic",
+    # meeting people
+    "dating", "single singles", "hot hottest", "girl girls", "babe babes", "webcam webcams", "lingerie", "flirt flirts flirting")
 
 #: (verdict, host, beginning of the path)
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -45,10 +75,10 @@ class Vocabulary:
 
     def __init__(self, strict: Iterable[str], soft: Iterable[str]) -> None:
         self.terms = ahocorasick.Automaton()
-        for term in soft:
-            self.terms.add_word(term, (term, False))
-        for term in strict:
-            self.terms.add_word(term, (term, True))
+        for terms, hard in ((soft, False), (strict, True)):
+            for term in terms:
+                for form in term.split():
+                    self.terms.add_word(form, (len(form), term, hard))
         self.terms.make_automaton()
 
     def count(self, url: str) -> tuple[int, int]:
@@ -57,8 +87,8 @@ class Vocabulary:
             return 0, 0
         url = url.translate(_CAPITALS)
         found = set()
-        for last, (term, strict) in self.terms.iter(url):
-            start = last - len(term)
+        for last, (size, term, strict) in self.terms.iter(url):
+            start = last - size
             if not (start >= 0 and url[start].isalnum() or last + 1 < len(url) and url[last + 1].isalnum()):
                 found.add((term, strict))
         hard = sum(strict for _, strict in found)

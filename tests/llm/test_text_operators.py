@@ -66,6 +66,14 @@ def test_url_rules_and_terms(spark):
     assert found == dict(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("host, verdict", [
+    ("free-bets", "block"), ("adult-x", "block"), ("nudes-daily", "block"), ("cheap-loans", "block"), ("bonus-betting", "block"),
+    ("bet-bets", "allow"), ("free-library", "allow"), ("alphabets", "allow"), ("essex-news", "allow"), ("best-bets", "allow")])
+def test_url_terms_in_all_forms(spark, host, verdict):
+    pages = spark.createDataFrame([(1, f"http://{host}.net/")], "page_id long, url string")
+    assert url_filter.filter_urls(pages).first().verdict == verdict
+
+
 def test_quality_statistics(spark, docs, texts):
     def expected(text):
         words, lines, seen = words_of(text), 0, set()

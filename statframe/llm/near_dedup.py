@@ -187,12 +187,14 @@ def _link_askers(shingle: int, percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _link_blocks(members: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links within gatherings that exceed one task: ``members`` has root, block, blocks, id and text.
+    """Links within gatherings that exceed one task: ``members`` has root, block, blocks, id, n_shingles and text.
 
     Each block is linked within itself and with a few pivots that all blocks
     get, which joins most of a mass of near copies.  Of what then remains apart,
     all documents outside the gathering's largest part are compared with every
-    block.  Every pair that could still join two parts is among those.
+    block.  Every pair that could still join two parts is among those.  They are
+    dealt into blocks of their own first, so that a task never holds more than two
+    blocks, however many documents remain apart.
     """
     rank = F.row_number().over(Window.partitionBy("root", "block").orderBy("id"))
     pivots = members.withColumn("rank", rank).where((F.col("block") == 0) & (F.col("rank") <= PIVOTS)).drop("rank")
@@ -203,9 +205,15 @@ def _link_blocks(members: DataFrame, shingle: int, percent: int) -> DataFrame:
     placed = members.join(part.select(F.col("node").alias("id"), "low"), "id", "left").withColumn("low", F.coalesce("low", "id"))
     sizes = placed.groupBy("root", "low").count()
     largest = sizes.groupBy("root").agg(F.max_by("low", F.struct("count", "low")).alias("largest"))
-    asks = placed.join(largest, "root").where("low != largest").select(members.columns)
-    asks = asks.withColumn("block", everywhere).withColumn("asks", F.lit(True))
-    more = members.withColumn("asks", F.lit(False)).unionByName(asks).groupBy("root", "block").applyInArrow(
+    apart = placed.join(largest, "root").where("low != largest").select("id", "root", "n_shingles").checkpoint()
+    askings = apart.groupBy("root").agg(F.ceil(F.sum("n_shingles") / TASK_SHINGLES).cast("int").alias("askings"))
+    members = members.join(askings, "root")
+    asks = members.join(apart.select("id").distinct(), "id", "left_semi").select(
+        "root", F.pmod(F.xxhash64("id", F.lit(1)), F.col("askings")).cast("int").alias("asking"), everywhere.alias("block"),
+        "id", "text", F.lit(True).alias("asks"))
+    asked = members.select("root", F.explode(F.sequence(F.lit(0), F.col("askings") - 1)).alias("asking"), "block",
+                           "id", "text", F.lit(False).alias("asks"))
+    more = asked.unionByName(asks).groupBy("root", "asking", "block").applyInArrow(
         _link_askers(shingle, percent), "node long, low long")
     return links.unionByName(more)
 
@@ -241,7 +249,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     total = sizes.agg(F.sum("size"), F.max("size")).first()
     blocks = F.ceil(F.col("size") / TASK_SHINGLES).cast("int")
     members = members.join(sizes.withColumn("blocks", blocks).drop("size"), "root")
-    members = members.select("id", "root", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
+    members = members.select("id", "root", "n_shingles", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
     members = members.join(texts, "id")
 
     bins = (total[0] or 0) // TASK_SHINGLES * 2 + 1  # small gatherings share tasks

@@ -173,6 +173,26 @@ def test_near_duplicates(docs, texts, monkeypatch, task_shingles):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), low[k]) for k in sets}
 
 
+def test_near_duplicate_tasks_stay_bounded_when_nothing_is_linked(spark, monkeypatch):
+    link = near_dedup._link_askers
+
+    def bounded(shingle, percent):
+        run = link(shingle, percent)
+
+        def checked(group):
+            assert group.num_rows <= 35, group.num_rows
+            return run(group)
+        return checked
+
+    monkeypatch.setattr(near_dedup, "_link_askers", bounded)
+    monkeypatch.setattr(near_dedup, "TASK_SHINGLES", 80)
+    monkeypatch.setattr(near_dedup, "PIVOTS", 2)
+    rows = [(k, 0, 8, 8, k % 8, " ".join(f"w{k % 77}x{j}" for j in range(10))) for k in range(80)]
+    members = spark.createDataFrame(rows, "id long, root long, n_shingles long, blocks int, block int, text string")
+    links = near_dedup._link_blocks(members, 3, 85).where("node != low").collect()
+    assert {(max(r), min(r)) for r in links} == {(77, 0), (78, 1), (79, 2)}
+
+
 def test_tokenizers_agree(docs, texts):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]

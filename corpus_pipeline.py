@@ -28,9 +28,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by 80 % of their 5-word shingles, keep the one with the smallest id."""
+    """Of documents linked by 80 % of their 5-word shingles, keep the one with the smallest id.
+
+    Of rows that repeat an id and its text, one stays; rows without an id all stay.
+    """
     copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    once = left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(left.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

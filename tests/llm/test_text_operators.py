@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from statframe.llm import (chat, decontamination, fluency, languages, near_dedup, quality_rules, substring_dedup,
                            subwords, templates, token_counts, url_filter)
 
@@ -153,6 +154,13 @@ def test_substring_dedup(spark, docs, texts, monkeypatch):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (None, "m"), (None, "m")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, table, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, "m"), (0, "m"), (1, "a b c d e f"), (3, "g h i j k l")]
+
+
 @pytest.mark.parametrize("task_shingles", [2_000_000, 400])
 def test_near_duplicates(docs, texts, monkeypatch, task_shingles):
     monkeypatch.setattr(near_dedup, "TASK_SHINGLES", task_shingles)

@@ -1,11 +1,10 @@
-"""Removal of repeated passages by relative Lempel-Ziv parsing against the whole corpus.
+"""Removal of repeated passages by look-up of word windows in the whole corpus.
 
-Every document is parsed into factors: the longest stretches, from left to
-right, that one document with a smaller id also holds.  Factors of WINDOW words
-or more are repeated passages and go.  Where a factor ends, the windows across
-its end are looked up as well, so a passage is found however it is cut.
+Every run of WINDOW words that a document with a smaller id also holds is a
+repeated passage and goes.  Neighbouring windows with the same source join into
+factors, which say where each passage came from.
 
-The reference is the corpus itself, in blocks.  Each block lists its windows as
+The corpus is searched in blocks.  Each block lists its windows as
 seeds, by hash.  A first look-up inside the block settles seeds that an earlier
 document of the block holds, so a passage that many documents share leaves it
 once.  The other seeds go to shards by hash range, and a shard, holding that

@@ -193,7 +193,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() != text_col.lower()]
     packed = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in keep]).alias("row"),
                          F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                         F.coalesce(F.pmod(F.col(id_col).cast("long"), F.lit(parts)), F.lit(0)).cast("int").alias("part"))
+                         F.pmod(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)), F.lit(parts)).cast("int").alias("part"))
     added = _parse_datatype_string("new_text string, n_words long, n_removed long, "
                                    "spans array<struct<start: int, stop: int, source: bigint>>").fields
     schema = StructType([StructField("row", packed.schema["row"].dataType), *added])

@@ -154,6 +154,23 @@ def test_substring_dedup(spark, docs, texts, monkeypatch):
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_substring_dedup_spreads_rows_without_id(spark, monkeypatch):
+    cut = substring_dedup._cut
+
+    def bounded(window):
+        run = cut(window)
+
+        def checked(group, hits):
+            assert group.num_rows < 40, group.num_rows
+            return run(group, hits)
+        return checked
+
+    monkeypatch.setattr(substring_dedup, "_cut", bounded)
+    monkeypatch.setattr(substring_dedup, "GROUP_BYTES", 500)
+    rows = spark.createDataFrame([(None, f"text {k} " * 5) for k in range(60)], "doc_id long, text string")
+    assert sorted(r.text for r in substring_dedup.remove_repeats(rows).collect()) == sorted(f"text {k} " * 5 for k in range(60))
+
+
 def test_repeated_rows_leave_one_document(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (None, "m"), (None, "m")]
     table = spark.createDataFrame(rows, "doc_id long, text string")

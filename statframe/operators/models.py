@@ -376,8 +376,12 @@ def soft(x: float, t: float) -> float:
 
 
 def elastic_net_cd(G: np.ndarray, c: np.ndarray, n: float, lam: float, alpha: float,
-                   b0: np.ndarray | None = None, tol: float = 1e-13, max_sweeps: int = 100_000) -> np.ndarray:
-    """Minimize (1/2n)||yc - Zb||^2 + lam(alpha|b|_1 + (1-alpha)/2 |b|^2).
+                   b0: np.ndarray | None = None, tol: float = 1e-13, max_sweeps: int = 100_000,
+                   y_sd: float = 1.0) -> np.ndarray:
+    """Minimize (1/2n)||yc - Zb||^2 + lam(alpha|b|_1 + (1-alpha)/(2 y_sd) |b|^2).
+
+    With ``y_sd`` the response's standard deviation, a change of its unit
+    rescales the fit at the equally rescaled penalty.
 
     G = Z'Z and c = Z'yc over centred standardized columns, so the cost does
     not depend on the row count.  Coordinate descent finds the active set;
@@ -387,7 +391,7 @@ def elastic_net_cd(G: np.ndarray, c: np.ndarray, n: float, lam: float, alpha: fl
     p = len(c)
     b = np.zeros(p) if b0 is None else b0.copy()
     diag = np.diag(G) / n
-    l1, l2 = lam * alpha, lam * (1 - alpha)
+    l1, l2 = lam * alpha, lam * (1 - alpha) / (y_sd or 1.0)
     for sweep in range(max_sweeps):
         delta = 0.0
         for j in range(p):
@@ -473,12 +477,12 @@ def raw_sums(frame: DataFrame, p: int, by: str | None = None, shift: np.ndarray
 
 
 def standardized_problem(s: RawSums):
-    """Centred, sample-sd standardized Gram and cross-products from raw sums."""
+    """Gram and cross-products of columns centred and divided by their standard deviation (divisor n), from raw sums."""
     mu = s.sx / s.n
     ybar = s.sy / s.n
     C = s.sxx - s.n * np.outer(mu, mu)
     cy = s.sxy - s.n * mu * ybar
-    sd = np.sqrt(np.maximum(np.diag(C), 0.0) / (s.n - 1))
+    sd = np.sqrt(np.maximum(np.diag(C), 0.0) / s.n)
     safe = np.where(sd > 0, sd, 1.0)
     G = C / np.outer(safe, safe)
     c = cy / safe

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.distributions import normal_quantile_udf
-from statframe.operators import glm, models
+from statframe.operators import glm, models, penalized
 from statframe.operators.describe import union_all
 from statframe.operators.ranking import with_row_positions
 from statframe.plans.common import prepared
@@ -149,9 +151,10 @@ def mass_penalized_regression(spark: SparkSession, data_dir: str, lam: float = 0
     frame, design = models.model_frame(prepared(spark, data_dir), "mass_g_log10", PENALIZED_TERMS)
     s = models.raw_sums(frame, len(design.names))[None]
     G, c, mu, ybar, sd = models.standardized_problem(s)
+    y_sd = math.sqrt(max(s.syy / s.n - ybar ** 2, 0.0))
     rows = []
     for name, alpha in PENALTIES.items():
-        b = models.elastic_net_cd(G, c, s.n, lam, alpha)
+        b = models.elastic_net_cd(G, c, s.n, lam, alpha, y_sd=y_sd)
         b0, beta = models.to_original(b, mu, ybar, sd)
         rows.append((name, "(Intercept)", float(b0)))
         rows += [(name, t, float(v)) for t, v in zip(design.names, beta)]
@@ -218,3 +221,43 @@ def lasso_selected_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
     rows.sort(key=lambda r: -abs(r[1]))
     return spark.createDataFrame(rows, "term string, estimate double").withColumn(
         "lambda", F.lit(float(lams[best])))
+
+
+# What may tell finds from observed falls.
+FOUND_TERMS = ["year", "reclat", "reclong", "mass_g_log10", "scientific_type"]
+
+
+def _found_path(spark: SparkSession, data_dir: str, **options) -> penalized.LogisticPath:
+    """Penalized logistic fits of Found (1) against Fell (0)."""
+    df = prepared(spark, data_dir).filter(F.col("fall").isin("Found", "Fell"))
+    frame, design = models.model_frame(df, (F.col("fall") == "Found").cast("double"), FOUND_TERMS, ROW_KEY)
+    # Copies share (id, submitted_at), so they always land in the same fold.
+    frame = frame.withColumn("_fold", F.pmod(F.xxhash64(*ROW_KEY), F.lit(10)))
+    return penalized.logistic_path(frame, design, **options)
+
+
+def fall_penalized_regression(spark: SparkSession, data_dir: str, lam: float = 0.01) -> DataFrame:
+    """Lasso, ridge and elastic-net logistic fits of finds against falls at a fixed penalty, as log odds."""
+    rows = []
+    for name, alpha in PENALTIES.items():
+        path = _found_path(spark, data_dir, alpha=alpha, penalties=[lam])
+        rows += [(name, term, float(v)) for term, v in zip(path.names, path.estimates[0])]
+    return spark.createDataFrame(rows, "model string, term string, estimate double")
+
+
+def fall_logistic_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the logistic lasso tells held-out finds from falls: error per penalty, best penalty flagged."""
+    path = _found_path(spark, data_dir, fold_col="_fold")
+    rows = [(float(lam), float(path.error[i]), float(path.error_spread[i]),
+             int(np.count_nonzero(path.estimates[i, 1:])), i == path.best) for i, lam in enumerate(path.penalties)]
+    return spark.createDataFrame(rows, "lambda double, mean_deviance double, std_error double, "
+                                       "n_nonzero int, is_best boolean")
+
+
+def fall_logistic_lasso(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What tells finds from observed falls: non-zero log odds at the cross-validated best penalty, largest first."""
+    path = _found_path(spark, data_dir, fold_col="_fold")
+    rows = [(term, float(v), float(path.penalties[path.best]))
+            for term, v in zip(path.names, path.estimates[path.best]) if v != 0 or term == "(Intercept)"]
+    rows.sort(key=lambda r: -abs(r[1]))
+    return spark.createDataFrame(rows, "term string, estimate double, lambda double")

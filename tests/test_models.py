@@ -131,3 +131,38 @@ def test_factorial_diagnostics_fit_the_cell_means(spark, data_root):
     fitted = np.array([r["fitted"] for r in rows])
     assert np.abs(fitted[:, None] - means).min(1).max() < 1e-8
     assert all(r["std_residual"] is not None for r in rows if r["leverage"] < 0.999)
+
+
+def test_penalized_regression_minimizes_its_objective(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = prepared(spark, folder).where("NOT isnan(mass_g_log10)").select("mass_g_log10", "year", "fall", "reclat").collect()
+    y = np.array([r[0] for r in rows])
+    found = np.array([r[2] == "Found" for r in rows], float)
+    year = np.array([r[1] for r in rows], float)
+    x = np.column_stack([year, found, [r[3] for r in rows], year * found])
+    s, z = x.std(0), (x - x.mean(0)) / x.std(0)
+    fits = {}
+    for r in modeling.mass_penalized_regression(spark, folder).collect():
+        fits.setdefault(r["model"], {})[r["term"]] = r["estimate"]
+    ridge = np.linalg.solve(z.T @ z / len(y) + 0.01 / y.std() * np.eye(4), z.T @ (y - y.mean()) / len(y)) / s
+    terms = ["year", "fallFound", "reclat", "year:fallFound"]
+    assert np.allclose([fits["ridge"][t] for t in terms], ridge, rtol=1e-6)
+    for model, alpha in modeling.PENALTIES.items():
+        b = np.array([fits[model][t] for t in terms])
+        left = y - fits[model]["(Intercept)"] - x @ b
+        pull = z.T @ left / len(y) - 0.01 * (1 - alpha) / y.std() * b * s
+        assert abs(left.mean()) < 1e-8
+        assert np.where(b != 0, np.abs(pull - 0.01 * alpha * np.sign(b)), np.maximum(np.abs(pull) - 0.01 * alpha, 0)).max() < 1e-7
+
+
+def test_logistic_lasso_jobs(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    path = modeling.fall_logistic_cross_validated(spark, folder).collect()
+    best = min(path, key=lambda r: (r["mean_deviance"], -r["lambda"]))
+    assert len(path) == 100 and [r["lambda"] for r in path if r["is_best"]] == [best["lambda"]]
+    kept = modeling.fall_logistic_lasso(spark, folder).collect()
+    assert {r["lambda"] for r in kept} == {best["lambda"]} and len(kept) - 1 == best["n_nonzero"]
+    assert [abs(r["estimate"]) for r in kept] == sorted((abs(r["estimate"]) for r in kept), reverse=True)
+    fixed = modeling.fall_penalized_regression(spark, folder).collect()
+    assert {r["model"] for r in fixed} == set(modeling.PENALTIES)
+    assert all(r["estimate"] != 0 for r in fixed if r["model"] == "ridge")

@@ -4,6 +4,8 @@ Iterative fits read the same numbers many times with new parameters.  The
 rows are packed once into blocks of doubles, kept in executor memory or on
 disk, and every pass runs one NumPy function per block; Spark adds up the
 resulting vectors.  A lost executor's blocks are packed again from the source.
+Blocks are dealt out evenly, because every pass waits for its slowest task and a
+filtered table, or one in few files, fills its partitions unevenly.
 """
 
 from __future__ import annotations
@@ -16,19 +18,25 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statframe.session import shuffle_partitions
+
+BLOCK_ROWS = 2048
+
 
 def pack(df: DataFrame, columns: list[Column]) -> DataFrame:
-    """The columns as doubles, without nulls, in persisted blocks of one Arrow batch each; unpersist after use."""
+    """The columns as doubles, without nulls, in persisted blocks of up to BLOCK_ROWS rows; unpersist after use."""
     width = len(columns)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 matrix = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(width)])
-                yield pa.RecordBatch.from_arrays([pa.array([matrix.tobytes()], pa.binary())], ["block"])
+                parts = [matrix[at:at + BLOCK_ROWS].tobytes() for at in range(0, len(matrix), BLOCK_ROWS)]
+                yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary())], ["block"])
 
     numbers = df.select(*[c.cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
-    return numbers.mapInArrow(to_blocks, "block binary").persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = numbers.mapInArrow(to_blocks, "block binary").repartition(shuffle_partitions(df.sparkSession))
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def add_up(blocks: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:

@@ -4,7 +4,7 @@ Cross-validating a path of penalties means many fits of one small model.  All
 of them take proximal Newton steps side by side: a pass over the packed rows
 returns each fit's likelihood, gradient and information, and the Spark driver
 solves the small penalized quadratic problems, all at once.  Fits that have
-settled leave the passes.
+settled leave the passes, and fits that leave out a fold start from those of all rows.
 """
 
 from __future__ import annotations
@@ -139,53 +139,57 @@ def logistic_path(frame: DataFrame, design: Design, alpha: float = 1.0, penaltie
             penalties = max(largest, 1e-12) * (1e-4 if n > p else 1e-2) ** np.linspace(0, 1, n_penalties)
         penalties = np.asarray(penalties, float)
 
-        # One fit for each usable training set (0: all rows) and penalty.
-        which, lam = np.repeat(usable, len(penalties)), np.tile(penalties, len(usable))[:, None]
-        s = spread[which]
-        l1 = np.where(s > 0, lam * alpha * s, np.inf)
-        l2 = lam * (1 - alpha) * s ** 2
-        l1[:, 0] = l2[:, 0] = 0
-
-        def price(fit: np.ndarray, theta: np.ndarray) -> np.ndarray:
-            return (np.where(theta != 0, l1[fit], 0) * np.abs(theta) + l2[fit] * theta ** 2 / 2).sum(1)
-
-        theta = np.zeros((len(which), p + 1))
-        theta[:, 0] = np.log(ones[which] / (size[which] - ones[which]))
-        step, promised = np.zeros_like(theta), np.zeros(len(which))
-        held, goal, length = np.zeros(len(which)), np.full(len(which), np.inf), np.ones(len(which))
         a, b = np.triu_indices(p + 1)
-        todo = np.arange(len(which))
-        for _ in range(max_steps):
-            tried = theta[todo] + length[todo, None] * step[todo]
-            sums = blocks.add_up(packed, p + 2, lambda rows: _likelihood_sums(rows, mean, scale, tried, which[todo] - 1),
-                                 len(todo) * (2 + p + 1 + len(a))).reshape(len(todo), -1)
-            m = size[which[todo]]
-            reached = sums[:, 1] / m + price(todo, tried)
-            better = reached <= goal[todo] + 1e-4 * length[todo] * promised[todo] + 1e-13 * np.abs(reached)
-            length[todo[~better]] /= 2
-            fit, sums, m = todo[better], sums[better], m[better, None]
-            theta[fit], goal[fit], held[fit], length[fit] = tried[better], reached[better], sums[:, 0], 1.0
-            gradient, info = sums[:, 2:p + 3] / m, np.zeros((len(fit), p + 1, p + 1))
-            info[:, a, b] = info[:, b, a] = sums[:, p + 3:] / m
-            target = penalized_newton_points(theta[fit], gradient, info, l1[fit], l2[fit])
-            step[fit] = target - theta[fit]
-            promised[fit] = (gradient * step[fit]).sum(1) + price(fit, target) - price(fit, theta[fit])
-            settled = fit[promised[fit] > -1e-13]
-            theta[settled] += step[settled]
-            todo = np.setdiff1d(todo, settled)
-            if not len(todo):
-                break
-        else:
+
+        def settle(training_set: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Coefficients and held-out loss of the fits of each training set (0: all rows) at every penalty."""
+            which, lam = np.repeat(training_set, len(penalties)), np.tile(penalties, len(training_set))[:, None]
+            m, s = size[which], spread[which]
+            l1 = np.where(s > 0, lam * alpha * s, np.inf)
+            l2 = lam * (1 - alpha) * s ** 2
+            l1[:, 0] = l2[:, 0] = 0
+
+            def price(fit: np.ndarray, theta: np.ndarray) -> np.ndarray:
+                return (np.where(theta != 0, l1[fit], 0) * np.abs(theta) + l2[fit] * theta ** 2 / 2).sum(1)
+
+            theta = np.where(np.isinf(l1), 0.0, theta)
+            step, promised = np.zeros_like(theta), np.zeros(len(which))
+            held, goal, length = np.zeros(len(which)), np.full(len(which), np.inf), np.ones(len(which))
+            todo = np.arange(len(which))
+            for _ in range(max_steps):
+                tried = theta[todo] + length[todo, None] * step[todo]
+                sums = blocks.add_up(packed, p + 2, lambda rows: _likelihood_sums(rows, mean, scale, tried, which[todo] - 1),
+                                     len(todo) * (2 + p + 1 + len(a))).reshape(len(todo), -1)
+                reached = sums[:, 1] / m[todo] + price(todo, tried)
+                better = reached <= goal[todo] + 1e-4 * length[todo] * promised[todo] + 1e-13 * np.abs(reached)
+                length[todo[~better]] /= 2
+                fit, sums = todo[better], sums[better]
+                theta[fit], goal[fit], held[fit], length[fit] = tried[better], reached[better], sums[:, 0], 1.0
+                gradient, info = sums[:, 2:p + 3] / m[fit, None], np.zeros((len(fit), p + 1, p + 1))
+                info[:, a, b] = info[:, b, a] = sums[:, p + 3:] / m[fit, None]
+                target = penalized_newton_points(theta[fit], gradient, info, l1[fit], l2[fit])
+                step[fit] = target - theta[fit]
+                promised[fit] = (gradient * step[fit]).sum(1) + price(fit, target) - price(fit, theta[fit])
+                settled = fit[promised[fit] > -1e-13]
+                theta[settled] += step[settled]
+                todo = np.setdiff1d(todo, settled)
+                if not len(todo):
+                    return theta, held
             raise ValueError(f"logistic model: not settled after {max_steps} steps")
+
+        start = np.zeros((len(penalties), p + 1))
+        start[:, 0] = np.log(ones[0] / (n - ones[0]))
+        final, _ = settle(usable[:1], start)
+        # Leaving out a fold changes little, so its fits start from those of all rows.
+        held = settle(usable[1:], np.tile(final, (len(usable) - 1, 1)))[1] if len(usable) > 1 else np.zeros(0)
     finally:
         packed.unpersist()
 
-    final = theta[:len(penalties)]
     slopes = np.where(scale > 0, final[:, 1:] / np.where(scale > 0, scale, 1.0), 0.0)
     estimates = np.column_stack((final[:, 0] - slopes @ mean, slopes))
     share = np.array([per_fold[t - 1, 0, 0] for t in usable[1:]])
     seen = share > 0
-    deviance = 2 * held.reshape(len(usable), -1)[1:][seen] / share[seen, None]
+    deviance = 2 * held.reshape(len(usable) - 1, len(penalties))[seen] / share[seen, None]
     if not len(deviance):
         return LogisticPath(["(Intercept)", *design.names], penalties, estimates, np.zeros(0), np.zeros(0))
     weight = share[seen] / share[seen].sum()

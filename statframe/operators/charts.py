@@ -9,12 +9,15 @@ row-sized stays on the cluster.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.prep import filter_finite
-from statframe.operators.ranking import null_safe_join, quantiles_from_ranks, value_ranks
+from statframe.operators.ranking import exact_quantiles, null_safe_join
 
 
 def _range(df: DataFrame, col: str) -> tuple[float | None, float | None]:
@@ -53,25 +56,23 @@ def boxplot_stats(df: DataFrame, y: str, by: list[str] | tuple = (),
     """Box statistics per group and the outlying rows.
 
     Type-7 quartiles; whiskers at the most extreme values within 1.5·IQR of
-    the box; outliers are values beyond the whiskers.  Boxes come from the
-    distinct-value table alone (one read of the rows); the outlier listing is
-    a separate, lazy pass.  Returns (boxes, outliers) where outliers lists
+    the box; outliers are values beyond the whiskers, which one more pass finds
+    without a shuffle of the values.  The outlier listing is a separate, lazy
+    pass.  Returns (boxes, outliers) where outliers lists
     ``by..., id_col, y``.
     """
     by = list(by)
     data = filter_finite(df, y)
-    ranks = value_ranks(data, y, by)
-    quart = quantiles_from_ranks(ranks, y, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"])
+    quart = exact_quantiles(data, y, [0.25, 0.5, 0.75], by, ["q1", "median", "q3"])
     iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(*by, "n", "q1", "median", "q3",
-                          (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    # Fences are one row per group, broadcast to the distinct values.
-    tagged = (null_safe_join(ranks, fences.select(*by, "_lo", "_hi"), by) if by
-              else ranks.join(F.broadcast(fences.select("_lo", "_hi"))))
+    fences = quart.select(*by, "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"),
+                          (F.col("q3") + 1.5 * iqr).alias("_hi")).checkpoint()  # one row per group
+    tagged = (null_safe_join(data.select(*by, y), fences.select(*by, "_lo", "_hi"), by) if by
+              else data.select(y).join(F.broadcast(fences.select("_lo", "_hi"))))
     v = F.col(y)
     inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
     aggs = [F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"),
-            F.sum(F.when(~inside, F.col("cnt")).otherwise(F.lit(0))).cast("long").alias("n_outliers")]
+            F.count_if(~inside).alias("n_outliers")]
     whisk = tagged.groupBy(*by).agg(*aggs) if by else tagged.agg(*aggs)
     boxes = (null_safe_join(fences, whisk, by) if by else fences.join(whisk))
     boxes = boxes.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
@@ -84,59 +85,86 @@ def boxplot_stats(df: DataFrame, y: str, by: list[str] | tuple = (),
 
 # exp(-z^2 / 2) is zero in double precision from here on.
 KERNEL_REACH = 39.0
-
-
-def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512) -> DataFrame:
+# Terms of the kernel's series; with values at most half a bandwidth from their centre it is exact to 1e-13.
+SERIES_TERMS = 18
+# A task turns its series into sums at the points when it holds this many centres.
+HELD_CENTRES = 50_000
+
+
+def _series_at(points: np.ndarray, centres: np.ndarray, moments: np.ndarray, h: float) -> np.ndarray:
+    """Kernel sums at the points from each centre's moments, by Hermite polynomials."""
+    total = np.zeros(len(points))
+    for at in range(0, len(centres), 256):
+        u = (points - centres[at:at + 256, None]) / h
+        near = np.abs(u) < KERNEL_REACH + 1
+        u = np.where(near, u, 0.0)
+        part, before, now = np.zeros_like(u), np.zeros_like(u), np.ones_like(u)
+        for k in range(SERIES_TERMS):
+            part += moments[k, at:at + 256, None] * now
+            before, now = now, u * now - k * before
+        total += np.where(near, part * np.exp(-u * u / 2), 0.0).sum(0)
+    return total
+
+
+def _kernel_sums(batches: Iterator[pa.RecordBatch], points: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sums of exp(-((point - x) / h)^2 / 2) at all points, per group, for the rows (_g, _x, h) of one task."""
+    factorial = np.cumprod([1.0, *range(1, SERIES_TERMS)])[:, None]
+    held, size = {}, 0
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for g, (h, parts) in held.items():
+            boxes, place = np.unique(np.concatenate([b for b, _ in parts]), return_inverse=True)
+            moments = np.concatenate([m for _, m in parts], axis=1)
+            moments = np.array([np.bincount(place, row, len(boxes)) for row in moments])
+            sums = _series_at(points, points[0] + (boxes + 0.5) * h, moments, h)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(points), g)), pa.array(np.arange(len(points), dtype=np.int32)),
+                                              pa.array(sums)], ["_g", "j", "_s"])
+
+    for batch in batches:
+        group, x, width = (batch.column(c).to_numpy() for c in ("_g", "_x", "h"))
+        order = np.argsort(group, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
+            g, h = int(group[rows[0]]), float(width[rows[0]])
+            place = (x[rows] - points[0]) / h
+            boxes, inverse = np.unique(np.floor(place), return_inverse=True)
+            off = place - boxes[inverse] - 0.5
+            moments = np.array([np.bincount(inverse, off ** k, len(boxes)) for k in range(SERIES_TERMS)]) / factorial
+            held.setdefault(g, (h, []))[1].append((boxes, moments))
+            size += len(boxes)
+        if size > HELD_CENTRES:
+            yield from flush()
+            held, size = {}, 0
+    yield from flush()
+
+
+def kde(df: DataFrame, x: str, by: list[str] | tuple = (), points: int = 512, keep_flat: bool = False) -> DataFrame:
     """Gaussian kernel density per group on ``points`` shared grid points.
 
-    Bandwidth h = 0.9·min(sd, IQR/1.34)·n^-0.2 (sd alone when the IQR is 0);
-    groups with fewer than 2 values, or only equal ones, drop.  Rows collapse to distinct values
-    with counts; each value contributes to all grid points where its kernel is
-    not zero in double precision.
+    Bandwidth h = 0.9·min(sd, IQR/1.34)·n^-0.2 (sd alone when the IQR is 0).
+    Groups with fewer than 2 values drop, and so do those with only equal ones,
+    unless ``keep_flat`` gives these the value's size (1 for zeros) as their sd.
+    Each task gathers its values around centres one bandwidth apart and adds up
+    a series per centre, so a group's sums at the points are all that a task
+    shuffles.
     """
     by = list(by)
     data = filter_finite(df.withColumn("_x", F.col(x).cast("double")), "_x")
-    lo, hi = _range(data, "_x")
-    cols = ", ".join([f"`{b}` string" for b in by] + ["j int", "x double", "density double"])
-    if lo is None:
-        return df.sparkSession.createDataFrame([], cols)
-    step = (hi - lo) / (points - 1) if points > 1 else 0.0
-    ranks = value_ranks(data, "_x", by)
-    quart = quantiles_from_ranks(ranks, "_x", [0.25, 0.75], by, ["q1", "q3"])
-    # Sample sd from the distinct values, shifted by the group minimum for accuracy.
-    lo_g = ranks.groupBy(*by).agg(F.min("_x").alias("_m0")) if by else ranks.agg(F.min("_x").alias("_m0"))
-    shifted = (null_safe_join(ranks, lo_g, by) if by else ranks.join(F.broadcast(lo_g)))
-    d = F.col("_x") - F.col("_m0")
-    s1, s2, c = F.sum(F.col("cnt") * d), F.sum(F.col("cnt") * d * d), F.sum("cnt")
-    sd = F.sqrt(F.greatest(F.try_divide(s2 - s1 * s1 / c, c - 1), F.lit(0.0))).alias("sd")
-    mom = shifted.groupBy(*by).agg(sd) if by else shifted.agg(sd)
-    stats = (null_safe_join(quart, mom, by) if by else quart.join(mom)).filter(F.col("n") >= 2)
-    iqr = (F.col("q3") - F.col("q1")) / F.lit(1.34)
-    sd = F.col("sd")
-    lo_bw = F.when(iqr > 0, F.least(sd, iqr)).otherwise(sd)
-    stats = stats.select(*by, "n", (F.lit(0.9) * lo_bw * F.pow(F.col("n"), F.lit(-0.2))).alias("h")).filter("h > 0")
-    vc = ranks.select(*by, "_x", "cnt")
-    joined = null_safe_join(vc, stats, by) if by else vc.join(F.broadcast(stats))
-    if step > 0:
-        jlo = F.greatest(F.ceil((F.col("_x") - KERNEL_REACH * F.col("h") - F.lit(lo)) / F.lit(step)), F.lit(0))
-        jhi = F.least(F.floor((F.col("_x") + KERNEL_REACH * F.col("h") - F.lit(lo)) / F.lit(step)),
-                      F.lit(points - 1))
-    else:
-        jlo, jhi = F.lit(0), F.lit(points - 1)
-    spread = joined.filter(jlo <= jhi).withColumn("j", F.explode(F.sequence(jlo.cast("int"), jhi.cast("int"))))
-    t = F.lit(lo) + F.col("j") * F.lit(step)
-    z = (t - F.col("_x")) / F.col("h")
-    contrib = F.col("cnt") * F.exp(-0.5 * z * z)
-    sums = spread.groupBy(*by, "j").agg(F.sum(contrib).alias("_s"), F.first("n").alias("n"),
-                                         F.first("h").alias("h"))
-    grid = stats.select(*by, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-    full = null_safe_join(grid, sums.select(*by, "j", "_s"), by + ["j"], "left") if by else \
-        grid.join(sums.select("j", "_s"), "j", "left")
-    full = null_safe_join(full, stats, by) if by else full.join(F.broadcast(stats))
+    stats = exact_quantiles(data, "_x", [0.25, 0.75], by, ["q1", "q3"],
+                            also=[F.stddev_samp("_x").alias("sd"), F.min("_x").alias("_least"), F.max("_x").alias("_most")])
+    iqr, flat = (F.col("q3") - F.col("q1")) / F.lit(1.34), F.col("_least") == F.col("_most")
+    spread = F.when(iqr > 0, F.least(F.col("sd"), iqr)).otherwise(F.col("sd"))
+    size = F.when(F.col("_least") == 0, 1.0).otherwise(F.abs("_least")) if keep_flat else F.lit(0.0)
+    h = 0.9 * F.when(flat, size).otherwise(spread) * F.pow(F.col("n"), F.lit(-0.2))
+    stats = stats.select(*by, "n", h.alias("h"), "_least", "_most", F.monotonically_increasing_id().alias("_g")).checkpoint()
+    lo, hi = stats.agg(F.min("_least"), F.max("_most")).first()
+    stats = stats.filter("n >= 2 AND h > 0").drop("_least", "_most")
+    grid = np.linspace(lo or 0.0, hi or 0.0, points)
+    rows = null_safe_join(data.select(*by, "_x"), stats, by) if by else data.select("_x").join(F.broadcast(stats))
+    sums = rows.select("_g", "_x", "h").mapInArrow(lambda batches: _kernel_sums(batches, grid), "_g long, j int, _s double")
     norm = F.lit(1.0 / math.sqrt(2 * math.pi)) / (F.col("n") * F.col("h"))
-    return full.select(*by, F.col("j").cast("int").alias("j"),
-                       (F.lit(lo) + F.col("j") * F.lit(step)).alias("x"),
-                       (F.coalesce(F.col("_s"), F.lit(0.0)) * norm).alias("density"))
+    step = (grid[-1] - grid[0]) / (points - 1) if points > 1 else 0.0
+    return sums.groupBy("_g", "j").agg(F.sum("_s").alias("_s")).join(stats, "_g").select(
+        *by, "j", (F.lit(float(grid[0])) + F.col("j") * F.lit(float(step))).alias("x"), (F.col("_s") * norm).alias("density"))
 
 
 def scatter_points(df: DataFrame, x: str, y: str, colour: str | None = None,

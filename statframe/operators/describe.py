@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statframe.operators.prep import missing, numeric_columns
-from statframe.operators.ranking import mid_rank, null_safe_join, quantiles_from_ranks, value_ranks
+from statframe.operators.ranking import exact_quantiles, mid_rank, null_safe_join, value_ranks
 
 SUMMARY_PROBS = [0.25, 0.5, 0.75]
 
@@ -83,13 +83,8 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None,
                 "q3 double, max double")
     long = long_numeric(df, columns, by)
     keys = by + ["column"]
-    # Everything comes from the distinct-value table, so the rows are read once.
-    ranks = value_ranks(long, "value", keys)
-    basic = ranks.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.min("value").alias("min"),
-                                     (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
-                                     F.max("value").alias("max"))
-    quart = quantiles_from_ranks(ranks, "value", SUMMARY_PROBS, keys, ["q1", "median", "q3"]).drop("n")
-    out = null_safe_join(basic, quart, keys, "left")
+    out = exact_quantiles(long, "value", SUMMARY_PROBS, keys, ["q1", "median", "q3"],
+                          also=[F.min("value").alias("min"), F.avg("value").alias("mean"), F.max("value").alias("max")])
     return out.select(*keys, "n", "min", "q1", "median", "mean", "q3", "max")
 
 

@@ -12,10 +12,15 @@ single task.  These helpers avoid that:
   order: a range-partitioned sort (Spark samples the composite key, so ties
   in a leading column are split), a checkpoint so that partitions are fixed,
   then per-partition offsets, which are bounded by the partition count.
+* :func:`exact_quantiles` needs no ranks of all rows: sketches bracket each
+  quantile, and only values inside the brackets are shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +29,8 @@ from statframe.session import ensure_checkpoint_dir, shuffle_partitions
 
 # Groups with more distinct values than this are split into value ranges.
 BUCKET_ROWS = 250_000
+# Quantile sketches may be off by one rank in this many.
+SKETCH_ACCURACY = 10_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
@@ -153,9 +160,57 @@ def quantiles_from_ranks(ranks: DataFrame, value: str, probs: list[float],
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | tuple = (),
-                    names: list[str] | None = None) -> DataFrame:
-    """Type-7 quantiles of a non-null, non-NaN column per group."""
-    return quantiles_from_ranks(value_ranks(df, value, by), value, probs, by, names)
+                    names: list[str] | None = None, also: list[Column] | tuple = (),
+                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Type-7 quantiles of a non-null, non-NaN column per group, without shuffling the column.
+
+    Returns ``by..., n``, one column per quantile, and the aggregates in
+    ``also``, which may use ``value``.  A first pass sketches every group and
+    brackets each quantile between two values.  A second pass counts the rows
+    between brackets and keeps the distinct values inside them, a share of
+    about 6/``accuracy`` for each quantile; groups of up to 4 x ``accuracy``
+    rows keep all their values.  The result is exact; a sketch that strayed
+    beyond three times its stated error would raise an error.
+    """
+    by, spark = list(by), df.sparkSession
+    names = names or [f"q{i}" for i in range(len(probs))]
+    ensure_checkpoint_dir(spark)
+    v = F.col(value).cast("double")
+    rows = df.filter(F.col(value).isNotNull())
+    edges = [min(max(p + side * 3 / accuracy, 0.0), 1.0) for p in probs for side in (-1, 1)]
+    groups = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(v, edges, accuracy).alias("_edges"), *also)
+    groups = groups.filter("n > 0").checkpoint()
+
+    small = F.col("n") <= 4 * accuracy
+    low, high = [], []
+    for i in range(len(probs)):  # a bracket that reaches the end of the column is open there
+        low.append(F.when(small | F.lit(edges[2 * i] == 0), -math.inf).otherwise(F.col("_edges")[2 * i]))
+        high.append(F.when(small | F.lit(edges[2 * i + 1] == 1), math.inf).otherwise(F.col("_edges")[2 * i + 1]))
+    brackets = groups.select(*by, F.array(*low).alias("_low"), F.array(*high).alias("_high"))
+    values = rows.select(*by, v.alias("_v"))
+    values = null_safe_join(values, brackets, by) if by else values.join(F.broadcast(brackets))
+    inside = reduce(lambda a, b: a | b, [(F.col("_v") >= F.col("_low")[i]) & (F.col("_v") <= F.col("_high")[i])
+                                         for i in range(len(probs))])
+    # Edges below a value, and those at it, number the stretches between edges in ascending order.
+    stretch = sum(((F.col(side)[i] < F.col("_v")).cast("int") + (F.col(side)[i] <= F.col("_v")).cast("int")
+                   for side in ("_low", "_high") for i in range(len(probs))), F.lit(0))
+    counts = (values.select(*by, stretch.alias("_part"), F.when(inside, F.col("_v")).alias("_v"))
+              .groupBy(*by, "_part", "_v").agg(F.count(F.lit(1)).alias("cnt")).checkpoint())
+
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy(*by, "_part").agg(F.sum("cnt").alias("_rows"))
+    parts = parts.select(*by, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*by, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = counts.withColumn("_upto", F.sum("cnt").over(within)).filter("_v IS NOT NULL")
+    ranks = null_safe_join(null_safe_join(ranks, parts, [*by, "_part"]), groups.select(*by, "n"), by) if by else \
+        ranks.join(parts, "_part").join(F.broadcast(groups.select("n")))
+    ranks = ranks.select(*by, "_v", "cnt", (F.col("_before") + F.col("_upto") - F.col("cnt")).alias("below"), "n")
+    found = quantiles_from_ranks(ranks, "_v", probs, by, names).drop("n")
+    groups = groups.drop("_edges")
+    out = null_safe_join(groups, found, by, "left") if by else groups.join(F.broadcast(found), how="left")
+    missed = F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double")
+    kept = [c for c in groups.columns if c not in (*by, "n")]
+    return out.select(*by, "n", *[F.when(F.col(c).isNull(), missed).otherwise(F.col(c)).alias(c) for c in names], *kept)
 
 
 def with_row_positions(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from statframe.operators import ordering
 from statframe.operators.ranking import exact_quantiles, value_ranks, with_row_positions
@@ -59,3 +60,29 @@ def test_sample_is_reproducible(spark):
     b = sorted(r["id"] for r in ordering.sample_rows(df.repartition(5), 50, 42).collect())
     assert a == b and len(a) == 50
     assert ordering.sample_rows(df, 500).count() == 200
+
+
+def test_quantiles_from_brackets_shuffle_few_values(spark):
+    rng = np.random.default_rng(5)
+    groups = {"wide": rng.normal(size=6000), "tied": rng.integers(0, 3, 5000).astype(float), "few": np.array([2.0, 5.0]),
+              None: np.r_[np.zeros(4000), rng.exponential(size=3000)], "one": np.array([7.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double").repartition(4)
+    probs = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    q = exact_quantiles(df, "v", probs, ["g"], also=[F.max("v").alias("most")], accuracy=200)
+    found = {r["g"]: r for r in q.collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert found[g]["n"] == len(values) and found[g]["most"] == values.max()
+        for i, p in enumerate(probs):
+            assert abs(found[g][f"q{i}"] - _type7(values, p)) < 1e-12
+    whole = exact_quantiles(df, "v", [0.5], accuracy=200).collect()
+    assert abs(whole[0]["q0"] - _type7(np.concatenate(list(groups.values())), 0.5)) < 1e-12
+    assert exact_quantiles(df.where("false"), "v", [0.5], ["g"]).collect() == []
+
+
+def test_only_bracketed_values_are_kept(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *a, **k: kept.append(self.persist().count()) or self)
+    df = spark.range(100_000).select((F.xxhash64("id") / 2.0 ** 40).alias("v"))
+    exact_quantiles(df, "v", [0.25, 0.5, 0.75], accuracy=1000).collect()
+    assert len(kept) == 2 and kept[1] < 100_000 * 3 * 10 / 1000

@@ -15,6 +15,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -300,25 +301,31 @@ def linear_predictor(fit_beta: np.ndarray, design: Design) -> Column:
     return eta
 
 
+def quadratic_form(columns: list[Column], matrix: np.ndarray) -> Column:
+    """c' M c of each row for a positive semidefinite M, in one matrix product per Arrow batch."""
+    used = np.flatnonzero(np.diag(matrix) > 0)
+    if not len(used):
+        return F.lit(0.0)
+    sizes, axes = np.linalg.eigh(matrix[np.ix_(used, used)])
+    root = axes * np.sqrt(np.maximum(sizes, 0.0))
+
+    @F.pandas_udf("double")
+    def form(*values: pd.Series) -> pd.Series:
+        return pd.Series(((np.column_stack(values) @ root) ** 2).sum(1))
+
+    return form(*[columns[i] for i in used])
+
+
 def diagnostics(frame: DataFrame, fit: LinearFit, design: Design, keep: list[str]) -> DataFrame:
     """Per row: fitted, residual, leverage, standardized residual, sqrt(|r|), Cook's distance.
 
-    Leverage h = z' (Z'Z)^-1 z uses the small inverse over the kept scaled
-    columns as literals, so it is a plain column expression.
+    Leverage h = z' (Z'Z)^-1 z takes the small inverse over the kept scaled
+    columns to the rows.
     """
     p = len(design.names)
     z = [F.lit(1.0)] + [((F.col(f"_x{i}") - F.lit(fit.mean[i])) / F.lit(fit.scale[i]))
                         if fit.scale[i] > 0 else F.lit(0.0) for i in range(p)]
-    kept = np.where(fit.kept)[0]
-    inv = fit.xtx_inv_scaled
-    h = F.lit(0.0)
-    for a in kept:
-        for b in kept:
-            if b < a:
-                continue
-            coef = inv[a, b] * (1.0 if a == b else 2.0)
-            if coef != 0:
-                h = h + F.lit(float(coef)) * z[a] * z[b]
+    h = quadratic_form(z, fit.xtx_inv_scaled)
     fitted = linear_predictor(fit.beta, design)
     s = math.sqrt(fit.sigma2)
     rank = fit.rank

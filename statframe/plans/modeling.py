@@ -143,6 +143,19 @@ def glm_family_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(parts)
 
 
+def model_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do residuals look normal?  Quantile points of the two-factor analysis of variance and of each mass and fall model.
+
+    Rows that all but fit themselves (leverage above 0.999) say nothing about that and are left out.
+    """
+    residuals = {"anova": mass_factorial_diagnostics(spark, data_dir)}
+    for family in ("binomial", "gamma", "inverse.gaussian"):
+        frame, design = GLM_FRAMES[family](spark, data_dir)
+        residuals[family] = glm.diagnostics(frame, glm.fit_glm(frame, design, family), ROW_KEY)
+    return union_all([qq_points(rows.filter("leverage <= 0.999"), "std_residual")
+                      .select(F.lit(model).alias("model"), "*") for model, rows in residuals.items()])
+
+
 PENALTIES = {"lasso": 1.0, "ridge": 0.0, "elastic_net": 0.5}
 
 

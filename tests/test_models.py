@@ -166,3 +166,28 @@ def test_logistic_lasso_jobs(spark, data_root):
     fixed = modeling.fall_penalized_regression(spark, folder).collect()
     assert {r["model"] for r in fixed} == set(modeling.PENALTIES)
     assert all(r["estimate"] != 0 for r in fixed if r["model"] == "ridge")
+
+
+def test_leverage_of_a_wide_model(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 45))
+    names = [f"x{i}" for i in range(45)]
+    df = spark.createDataFrame([(float(r[0] + rng.normal()), *map(float, r)) for r in x], ["y", *names])
+    frame, design = models.model_frame(df, "y", names)
+    found = models.diagnostics(frame, models.fit_linear(frame, design), design, []).select("leverage").collect()
+    full = np.column_stack((np.ones(300), x))
+    hat = np.einsum("ij,jk,ik->i", full, np.linalg.inv(full.T @ full), full)
+    assert np.allclose(sorted(r[0] for r in found), sorted(hat), atol=1e-10)
+
+
+def test_quantile_points_of_each_model(spark, data_root):
+    folder = f"{data_root}/odd"
+    points = modeling.model_qq_points(spark, folder).toPandas()
+    assert set(points["model"]) == {"anova", "binomial", "gamma", "inverse.gaussian"}
+    rows = modeling.mass_factorial_diagnostics(spark, folder).where("leverage <= 0.999").toPandas()
+    for model, part in points.groupby("model"):
+        part = part.sort_values("i")
+        assert list(part["i"]) == list(range(1, len(part) + 1)) and part["sample"].is_monotonic_increasing
+        assert np.allclose(part["theoretical"], -part["theoretical"][::-1].to_numpy(), atol=1e-9)
+        if model == "anova":
+            assert np.allclose(part["sample"], np.sort(rows["std_residual"]))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -230,6 +231,39 @@ class Cleaned:
                 "column_map": dict(self.column_map)}
 
 
+def removal_report(df: DataFrame, spec: CleanSpec,
+                   names: tuple[str, str, str] = ("missing", "zero", "out_of_range")) -> DataFrame:
+    """How many rows each rule of :func:`clean_data` removes from ``df``, from one pass over them.
+
+    One row per rule, called ``names``, and a last one, ``total``: rule,
+    ``n_removed`` and ``n_left``, the rows that remain after it.  A row counts
+    under the first rule that removes it.
+    """
+    if spec.clean_colnames:
+        df, _ = rename_clean(df)
+
+    def any_of(conditions: list[Column]) -> Column:
+        return reduce(Column.__or__, conditions, F.lit(False))
+
+    outside = [missing(df, spec.filter_col)] if spec.filter_col and (spec.min_val, spec.max_val) != (None, None) else []
+    if outside and spec.min_val is not None:
+        outside.append(F.col(spec.filter_col) < F.lit(spec.min_val))
+    if outside and spec.max_val is not None:
+        outside.append(F.col(spec.filter_col) > F.lit(spec.max_val))
+    zeros = [c for c in spec.zero_cols if is_numeric(df, c)]
+    rules = [any_of([missing(df, c) for c in spec.na_cols if c in df.columns]),
+             any_of([missing(df, c) | (F.col(c) == 0) for c in zeros]), any_of(outside)]
+    first = F.coalesce(*[F.when(rule, i) for i, rule in enumerate(rules)], F.lit(len(rules)))
+    counts = df.select(first.alias("first")).agg(F.count(F.lit(1)).alias("n"), *[
+        F.count_if(F.col("first") == i).alias(f"r{i}") for i in range(len(rules))])
+    removed, rows = F.lit(0), []
+    for i, name in enumerate(names):
+        removed = removed + F.col(f"r{i}")
+        rows.append(F.struct(F.lit(name).alias("rule"), F.col(f"r{i}").alias("n_removed"), (F.col("n") - removed).alias("n_left")))
+    rows.append(F.struct(F.lit("total").alias("rule"), removed.alias("n_removed"), (F.col("n") - removed).alias("n_left")))
+    return counts.select(F.inline(F.array(*rows)))
+
+
 def clean_data(df: DataFrame, spec: CleanSpec, rules: list[Rule] | None = None,
                class_col: str = "recclass", type_col: str = "scientific_type") -> Cleaned:
     """Rename, classify, then drop missing, zero and out-of-range rows.

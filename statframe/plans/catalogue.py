@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statframe.functions.names import changed_names
 from statframe.functions.rules import label_by_rules, rules_from_table
 from statframe.operators import describe, prep
-from statframe.plans.common import cleaned, log, prepared, with_log_mass, write_and_read
+from statframe.plans.common import CATALOGUE_CLEANING, cleaned, log, prepared, with_log_mass, write_and_read
 from statframe.session import output_path
 from statframe.sources import csv, tables
 from statframe.sources.tables import LANDINGS_COLUMNS
@@ -122,6 +122,23 @@ def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                              ["reclat", "reclong", "mass_g", "not_a_column"])
 
 
+CLEANING_REPORT_SQL = """WITH ruled AS (SELECT CASE WHEN reclat IS NULL OR reclong IS NULL OR mass_g IS NULL THEN 1
+    WHEN mass_g = 0 THEN 2 WHEN year IS NULL OR year NOT BETWEEN 1800 AND 2100 THEN 3 ELSE 4 END AS rule FROM landings),
+counts AS (SELECT count(*) AS n, count(*) FILTER (WHERE rule = 1) AS a, count(*) FILTER (WHERE rule = 2) AS b,
+    count(*) FILTER (WHERE rule = 3) AS c FROM ruled)
+SELECT rule, n_removed::BIGINT AS n_removed, n_left::BIGINT AS n_left, 12 AS n_columns FROM (
+    SELECT 'missing' AS rule, a AS n_removed, n - a AS n_left FROM counts UNION ALL
+    SELECT 'zero_mass', b, n - a - b FROM counts UNION ALL SELECT 'year_range', c, n - a - b - c FROM counts UNION ALL
+    SELECT 'total', a + b + c, n - a - b - c FROM counts)"""
+
+
+def cleaning_report(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    """Rows that each cleaning rule removes from the catalogue, and the shape that is left."""
+    report = prep.removal_report(source if source is not None else tables.landings(spark, data_dir), CATALOGUE_CLEANING,
+                                 ("missing", "zero_mass", "year_range"))
+    return report.withColumn("n_columns", F.lit(len(cleaned(spark, data_dir, source).df.columns)))
+
+
 DROP_ZERO_MASS_SQL = "SELECT * FROM landings WHERE mass_g IS NOT NULL AND NOT isnan(mass_g) AND mass_g <> 0"
 
 

@@ -19,6 +19,11 @@ def fall_mass_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return res.withColumnsRenamed({"mean_1": "mean_fell", "mean_2": "mean_found"})
 
 
+def fall_mass_one_sided_t(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are observed falls on average heavier, or lighter, than finds?  Each direction by itself."""
+    return inference.one_sided_t(prepared(spark, data_dir), "mass_g_log10", "fall", FALL_LEVELS)
+
+
 def type_mass_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA of log mass across scientific types."""
     return inference.anova_one_way(prepared(spark, data_dir), "mass_g_log10", "scientific_type")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statframe.functions.distributions import normal_quantile_udf
 from statframe.operators import glm, models, penalized
 from statframe.operators.describe import union_all
+from statframe.operators.group_effects import adjusted_group_means
 from statframe.operators.ranking import with_row_positions
 from statframe.plans.common import prepared
 
@@ -128,6 +129,22 @@ def yearly_landing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _glm_coefficients(spark, data_dir, ["poisson", "quasipoisson"])
 
 
+def found_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the share of finds grows: binomial and quasi-binomial regression of yearly shares on year."""
+    df = prepared(spark, data_dir).filter(F.col("fall").isin("Found", "Fell"))
+    frame, design = models.model_frame(df, (F.col("fall") == "Found").cast("double"), ["year"], ["year"])
+    fit = glm.fit_glm(frame, design, "binomial")
+    return union_all([glm.coefficients(fit, spark),
+                      glm.coefficients(glm.with_grouped_dispersion(frame, fit, ["year"]), spark)])
+
+
+def class_mass_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How heavy every class is at average year, latitude and kind of discovery, with its standard error."""
+    df = prepared(spark, data_dir).withColumn("fallFound", (F.col("fall") == "Found").cast("double"))
+    frame, design = models.model_frame(df, "mass_g_log10", ["year", "fallFound", "reclat", ("year", "fallFound")], ["recclass"])
+    return adjusted_group_means(frame, design, "recclass")
+
+
 def glm_family_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deviances, dispersion and AIC of the logistic, count and mass models, one row per family."""
     return glm.summaries([glm.fit_glm(*build(spark, data_dir), family) for family, build in GLM_FRAMES.items()],

@@ -8,8 +8,10 @@ own; all others fall into classes by how common they are and how they are writte
 
 All documents contribute to the model.  Spark counts every word of the corpus in
 a table that grows with it.  Executors hold the most frequent words in memory;
-the counts of all others are joined to the texts.  Each task trains the network on
-words masked in its own texts, and the weights are averaged.
+the counts of all others are joined to the texts.  Words masked in the texts are
+dealt into training groups by a hash of their text; each group trains the network,
+and the weights are averaged.  Scores therefore do not depend on how the documents
+are stored.
 """
 
 from __future__ import annotations
@@ -34,10 +36,10 @@ EDGE = CLASSES - 1
 KNOWN_WORDS = 50_000
 #: Neighbours on each side that a word is predicted from, and units of the network's hidden layer.
 SIDE, HIDDEN = 3, 32
-#: In training, one word in MASKED is predicted, in batches, with at least STEPS steps in each task.
+#: In training, one word in MASKED is predicted, in batches, with at least STEPS steps in each group.
 MASKED, BATCH, STEPS = 6, 512, 300
-#: Words that one training task has at least, if the corpus has as many.
-TASK_WORDS = 1_000_000
+#: Words of the corpus for each training group.
+GROUP_WORDS = 1_000_000
 
 _NEAR = [k for k in range(-SIDE, SIDE + 1) if k]
 _SHAPES = ((len(_NEAR) * CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
@@ -176,42 +178,74 @@ def most_frequent(counts: DataFrame) -> Known:
     return Known(words[order], order, top["n"].to_numpy(np.int64)[order])
 
 
-def _train_task(known: Known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Weights trained on one task's texts, times the words masked; then that number, and the words in each class."""
+def _masked_words(known: Known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each text, its key and the classes of its masked words and their neighbours; then, without a key, class totals."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near, own, totals = [], [], np.zeros(CLASSES, np.int64)
+        totals = np.zeros(CLASSES, np.int64)
         for piece in pieces(batches, "text"):
             hashes, classes, _, first = known.classes(piece.column("text"))
             totals += np.bincount(classes, minlength=CLASSES)
-            masked = mix(hashes + np.arange(len(hashes), dtype=np.uint64)) % np.uint64(MASKED) == 0
+            place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
+            masked = mix(hashes + place.astype(np.uint64)) % np.uint64(MASKED) == 0
             padded, spot = _pad(classes, first)
-            near.append(_neighbours(padded, spot[masked]).astype(np.uint8))
-            own.append(classes[masked])
-        n = sum(map(len, own))
-        if not totals.any():
-            return
+            rows = np.vstack((_neighbours(padded, spot[masked]), classes[masked])).T.astype(np.uint8)
+            ends = np.concatenate(([0], np.cumsum(masked)))[first]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("key"), pa.array([rows[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
+                ["key", "words"])
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([totals.tobytes()])], ["key", "words"])
+    return run
+
+
+def _add_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(CLASSES, np.int64)
+    for batch in batches:
+        for words in batch.column("words"):
+            total += np.frombuffer(words.as_buffer(), np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(CLASSES)), pa.array(total)], ["place", "value"])
+
+
+def _sums(values: DataFrame, size: int) -> np.ndarray:
+    """Sum of ``value`` at each of ``size`` places."""
+    found, out = values.groupBy("place").agg(F.sum("value").alias("value")).toPandas(), np.zeros(size)
+    out[found["place"].to_numpy(np.int64)] = found["value"].to_numpy()
+    return out
+
+
+def _train_group(totals: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """Weights trained on one group's masked words, times their number; then that number."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("key", "ascending"), ("words", "ascending")])
+        rows = np.concatenate([np.tile(np.frombuffer(words.as_buffer(), np.uint8), times) for words, times in
+                               zip(group.column("words"), group.column("times").to_pylist())]).reshape(-1, len(_NEAR) + 1)
         network = Network(np.random.default_rng(5).normal(0, 0.1, _CUTS[-1]).astype(np.float32))
         network.out_bias[:] = np.log((totals + 0.1) / totals.sum())
-        if n:
-            network.train(np.hstack(near).astype(np.int64), np.concatenate(own))
-        weights = np.rint(network.flat.astype(np.float64) * max(n, 1) * UNIT).astype(np.int64)
-        values = np.concatenate((weights, [max(n, 1)], totals))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
+        network.train(rows[:, :-1].T.astype(np.int64), rows[:, -1])
+        weights = np.rint(network.flat.astype(np.float64) * len(rows) * UNIT).astype(np.int64)
+        values = np.concatenate((weights, [len(rows)]))
+        return pa.table({"place": np.arange(len(values)), "value": values})
     return run
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> Model:
-    """Count all words of the texts and train the network on them."""
+    """Count all words of the texts and train the network on them.
+
+    Copies of a text are spread evenly over the training groups.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     counts = word_counts(docs, text_col).checkpoint()
     known = most_frequent(counts)
-    tasks = (counts.agg(F.sum("n")).first()[0] or 0) // TASK_WORDS + 1
-    texts = docs.select(F.col(text_col).cast("string").alias("text")).coalesce(tasks)
-    found = (texts.mapInArrow(_train_task(known), "place long, value long")
-             .groupBy("place").agg(F.sum("value").alias("value")).toPandas())  # as many rows as weights
-    values = np.zeros(_CUTS[-1] + 1 + CLASSES)
-    values[found["place"].to_numpy(np.int64)] = found["value"].to_numpy()
-    weights, n, totals = np.split(values, [_CUTS[-1], _CUTS[-1] + 1])
+    groups = int((counts.agg(F.sum("n")).first()[0] or 0) // GROUP_WORDS + 1)
+    texts = docs.select(F.xxhash64(F.col(text_col).cast("string")).alias("key"), F.col(text_col).cast("string").alias("text"))
+    masked = texts.mapInArrow(_masked_words(known), "key long, words binary").checkpoint()
+    totals = _sums(masked.where("key IS NULL").mapInArrow(_add_totals, "place long, value long"), CLASSES)
+    copies = masked.where("key IS NOT NULL AND length(words) > 0").groupBy("key", "words").agg(F.count("*").alias("n"))
+    copy = F.explode(F.sequence(F.lit(0), F.least(F.col("n"), F.lit(groups)).cast("int") - 1))
+    dealt = copies.select("key", "words", "n", copy.alias("copy")).select(
+        "key", "words", ((F.pmod("key", F.lit(groups)) + F.col("copy")) % groups).alias("group"),
+        (F.floor(F.col("n") / groups) + (F.col("copy") < F.col("n") % groups).cast("int")).cast("long").alias("times"))
+    trained = dealt.groupBy("group").applyInArrow(_train_group(totals), "place long, value long")
+    weights, n = np.split(_sums(trained, _CUTS[-1] + 1), [_CUTS[-1]])
     return Model(counts, known, totals, Network((weights / max(n[0], 1) / UNIT).astype(np.float32)))
 
 

@@ -297,3 +297,19 @@ def test_fluency_counts_every_word_and_sees_several_neighbours(spark, monkeypatc
     assert logs[0] - logs[1] == pytest.approx(math.log(57 / 10), abs=1e-3)
     assert logs[1] - logs[2] == pytest.approx(math.log(10), abs=1e-3)
     assert logs[3] > logs[4] + 1
+
+
+def test_fluency_does_not_depend_on_storage(spark, monkeypatch):
+    monkeypatch.setattr(fluency, "GROUP_WORDS", 2000)
+    pick = random.Random(12)
+    rows = [(k, " ".join(pick.choice("the cat dog sat on a mat . and ran".split()) for _ in range(pick.randint(1, 60)))) for k in range(250)]
+    rows += [(1000 + k, "one text that many documents copy , word for word") for k in range(150)] + [(2000, None), (2001, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    orders = [table.repartition(1).sortWithinPartitions("doc_id"), table.repartition(7).sortWithinPartitions(F.desc("text"))]
+    first, second = ({r.doc_id: r.log_prob for r in fluency.score(table, fluency.fit(docs)).collect()} for docs in orders)
+    assert first == second and len(first) == len(rows)
+
+
+def test_fluency_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert fluency.score(none, fluency.fit(none)).collect() == []

@@ -133,6 +133,12 @@ def normal_quantile_udf(p: pd.Series) -> pd.Series:
     return pd.Series(normal_quantile_array(p.to_numpy(dtype=float, na_value=np.nan)))
 
 
+@pandas_udf(DoubleType())
+def normal_cdf_udf(z: pd.Series) -> pd.Series:
+    """P(Z <= z) for a standard normal, per Arrow batch."""
+    return pd.Series(0.5 * np.fromiter(map(math.erfc, z.to_numpy() / -math.sqrt(2)), float, len(z)))
+
+
 def _betacf(a: float, b: float, x: float) -> float:
     """Continued fraction for the incomplete beta (modified Lentz)."""
     tiny = 1e-300

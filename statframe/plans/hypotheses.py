@@ -76,7 +76,8 @@ def class_mass_pairwise(spark: SparkSession, data_dir: str, min_count: int = 100
 
 def class_mass_kruskal(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
     """Kruskal-Wallis test: does log mass differ among the frequent classes at all?"""
-    return inference.kruskal_wallis(frequent_classes(prepared(spark, data_dir), min_count), "mass_g_log10", "recclass")
+    df = prepared(spark, data_dir).filter(~F.isnan("mass_g_log10"))
+    return inference.kruskal_wallis(frequent_classes(df, min_count), "mass_g_log10", "recclass")
 
 
 def class_mass_boxes(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:

@@ -75,6 +75,17 @@ def test_url_terms_in_all_forms(spark, host, verdict):
     assert url_filter.filter_urls(pages).first().verdict == verdict
 
 
+def test_ordinary_urls_pass(spark):
+    paths = ["adult-education", "ford-escort", "spam-filter", "credit-card-deals", "student-loan-debt", "sex-education", "naked-eye",
+             "hardcore-punk", "paint-stripper", "great-tits", "free-download", "pill-organizer", "ad-free", "cheap-flights", "hot-springs",
+             "drug-trials", "farm-credit", "malcolm-x", "search?q=casino+porn", "essex", "slot-machines-history", "orgasm-research"]
+    pages = spark.createDataFrame([(k, f"http://news.net/{p}") for k, p in enumerate(paths)], "page_id long, url string")
+    assert [paths[r.page_id] for r in url_filter.filter_urls(pages).where("verdict = 'block'").collect()] == []
+    hosts = ["casino-win", "free-bets", "ads-track", "spam-farm", "cheap-pills", "adult-x", "hot-girls-dating", "sexy-webcam", "payday-loans"]
+    pages = spark.createDataFrame([(k, f"https://m.{h}.net/en/1?a=b") for k, h in enumerate(hosts)], "page_id long, url string")
+    assert url_filter.filter_urls(pages).where("verdict = 'block'").count() == len(hosts)
+
+
 def test_quality_statistics(spark, docs, texts):
     def expected(text):
         words, lines, seen = words_of(text), 0, set()

@@ -4,9 +4,9 @@ A rule names a host and the beginning of a path and holds for the host and all
 its subdomains; of several that fit, the longest decides.  A URL without a rule
 is judged by its words, those of a query string aside: one strict term blocks it,
 and so do several different soft terms whose weights add up.  Strict terms have no
-ordinary use; soft ones do, and no single one of them blocks.  A term counts only where letters or digits border neither of its ends, so
-``bet`` is not found in ``alphabet``; its other forms are listed with it and
-count as the same term.
+ordinary use; soft ones do, and no single one of them blocks.  A term counts only
+where letters or digits border neither of its ends, so ``bet`` is not found in
+``alphabet``; its other forms are listed with it and count as the same term.
 """
 
 from __future__ import annotations
@@ -51,7 +51,8 @@ SOFT_TERMS = dict.fromkeys((
     # stolen software and films
     "crack cracks cracked", "serial serials", "torrent torrents", "pirate pirates pirated", "cheat cheats", "download downloads",
     # advertising
-    "ad advert", "track tracks tracker trackers tracking", "banner banners", "affiliate affiliates", "click clicks", "traffic", "farm farms"), 1)
+    "ad advert", "track tracks tracker trackers tracking", "banner banners", "affiliate affiliates", "click clicks", "traffic",
+    "farm farms"), 1)
 #: Soft terms whose weights reach this together block a URL; it takes at least two.
 SOFT_LIMIT = 3
 

@@ -219,8 +219,8 @@ def frequent_class_rows(spark: SparkSession, data_dir: str, top_n: int = 20,
     """Rows of the top classes by count that also reach the minimum count."""
     rows, kept = describe.filter_by_frequency(tables.landings(spark, data_dir), "recclass",
                                               top_n, min_count)
-    log.info("frequent_class_rows kept classes: %s",
-             [(r["recclass"], r["n"]) for r in kept.collect()])
+    classes = [(r["recclass"], r["n"]) for r in kept.collect()]
+    log.info("frequent_class_rows kept %d rows of the classes %s", sum(n for _, n in classes), classes)
     return rows
 
 

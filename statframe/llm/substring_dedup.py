@@ -15,11 +15,12 @@ to the documents, where neighbouring seeds join into factors.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
@@ -55,9 +56,23 @@ def _earliest(seeds: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[
     return docs > source, source, np.repeat(place, size).astype(np.int32)
 
 
+# Ids often share factors with the number of parts; their upper bits, folded in, spread them.
+_FOLDS = (7, 17, 31)
+
+
+def part_of(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which a document is cut."""
+    return np.mod(reduce(np.bitwise_xor, [ids >> k for k in _FOLDS], ids), parts)
+
+
+def part_column(ids: Column, parts: int) -> Column:
+    """:func:`part_of` as a column."""
+    return F.pmod(reduce(Column.bitwiseXOR, [F.shiftright(ids, k) for k in _FOLDS], ids), F.lit(parts)).cast("int")
+
+
 def _hits(columns: dict[str, np.ndarray], parts: int) -> Iterator[dict]:
     """Rows of _HITS, one for each part that a document of the hits belongs to."""
-    part = np.mod(columns["docs"], parts)
+    part = part_of(columns["docs"], parts)
     order = np.lexsort((columns["places"], columns["docs"], part))
     for start, size in zip(*runs(part[order])):
         rows = order[start:start + size]
@@ -193,7 +208,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() != text_col.lower()]
     packed = docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in keep]).alias("row"),
                          F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                         F.pmod(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)), F.lit(parts)).cast("int").alias("part"))
+                         part_column(F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)), parts).alias("part"))
     added = _parse_datatype_string("new_text string, n_words long, n_removed long, "
                                    "spans array<struct<start: int, stop: int, source: bigint>>").fields
     schema = StructType([StructField("row", packed.schema["row"].dataType), *added])

@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -324,3 +325,12 @@ def test_fluency_does_not_depend_on_storage(spark, monkeypatch):
 def test_fluency_of_an_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert fluency.score(none, fluency.fit(none)).collect() == []
+
+
+@pytest.mark.parametrize("step", [1, 3, 12, 4096, -4096])
+def test_ids_spread_over_all_parts(spark, step):
+    ids = [k * step for k in range(12_000)]
+    table = spark.createDataFrame([(k,) for k in ids], "id long")
+    found = [r[0] for r in table.select(substring_dedup.part_column(F.col("id"), 12)).collect()]
+    assert found == substring_dedup.part_of(np.array(ids), 12).tolist()
+    assert max(Counter(found).values()) < 1500 and len(set(found)) == 12

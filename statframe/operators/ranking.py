@@ -42,7 +42,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
                              for c in right.columns])
     if hint:
         renamed = renamed.hint(hint)
-    cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
+    cond = [F.col(f"`{k}`").eqNullSafe(F.col(f"`__r_{k}`")) for k in keys]
     out = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.operators import charts, concordance, describe, inference, ordering, prep
+from statframe.operators import charts, concordance, corrections, describe, inference, ordering, prep
 from statframe.plans.common import prepared
 from statframe.sources import tables
 
 FALL_LEVELS = ["Fell", "Found"]
-P_ADJUST_METHODS = ["holm", "hochberg", "hommel", "bonferroni", "BH", "BY", "none"]
 
 
 def fall_mass_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +104,9 @@ def adjust_pairwise_p_values(spark: SparkSession, data_dir: str, min_count: int
     df = frequent_classes(prepared(spark, data_dir), min_count)
     base = (inference.rank_sum_pairs(df, "mass_g_log10", "recclass")
             .select("group1", "group2", F.col("p_value").alias("p_raw")).checkpoint())  # read once per method
-    parts = [inference.adjust_p_values(base, "p_raw", m, tiebreak=["group1", "group2"])
-             .withColumn("method", F.lit(m)) for m in P_ADJUST_METHODS]
-    return describe.union_all(parts).select("group1", "group2", "method", "p_raw", "p_adjusted")
+    adjusted = corrections.with_adjusted(base, "p_raw", {m: m for m in corrections.METHODS})
+    return (adjusted.unpivot(["group1", "group2", "p_raw"], list(corrections.METHODS), "method", "p_adjusted")
+            .select("group1", "group2", "method", "p_raw", "p_adjusted"))
 
 
 def class_mass_pairwise_t(spark: SparkSession, data_dir: str, min_count: int = 100,

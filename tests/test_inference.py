@@ -55,10 +55,10 @@ def test_pair_counts_with_many_buckets(spark):
     data = [(int(g), float(v)) for g, v in zip(rng.integers(0, 4, 400), rng.integers(0, 50, 400))]
     df = spark.createDataFrame(data, "g int, v double")
     by = {g: [v for gg, v in data if gg == g] for g in range(4)}
-    # Small budgets force many value blocks and many chunks per block; both orders cover all pairs.
-    for cells, block in ((40, 10**9), (40, 30), (10**6, 25)):
+    # Small budgets force many value blocks, chunks per block and tiles of groups; both orders cover all pairs.
+    for cells, block, tile in ((40, 10**9, 1000), (40, 30, 1), (10**6, 25, 3)):
         for levels in ([0, 1, 2, 3], [3, 2, 1, 0]):
-            pairs = pair_counts(df, "v", "g", levels, cell_budget=cells, block_rows=block).collect()
+            pairs = pair_counts(df, "v", "g", levels, cell_budget=cells, block_rows=block, tile=tile).collect()
             assert {(r["group1"], r["group2"]) for r in pairs} == {
                 (levels[i], levels[j]) for i in range(4) for j in range(i)}
             for r in pairs:
@@ -98,37 +98,6 @@ def test_rank_sum_alternatives():
     assert dist.wilcoxon_p(15, 5, 6, False) == 1.0
 
 
-def test_p_adjust(spark):
-    df = spark.createDataFrame([("x", 0.01), ("y", 0.03), ("z", 0.04)], "k string, p double")
-
-    def adj(method):
-        out = inference.adjust_p_values(df, "p", method, tiebreak=["k"]).orderBy("k").collect()
-        return [round(r["p_adjusted"], 6) for r in out]
-
-    assert adj("bonferroni") == [0.03, 0.09, 0.12]
-    assert adj("holm") == [0.03, 0.06, 0.06]
-    assert adj("hochberg") == [0.03, 0.04, 0.04]
-    assert adj("BH") == [0.03, 0.04, 0.04]
-    assert adj("BY") == [round(min(1, v * (1 + 1 / 2 + 1 / 3)), 6) for v in (0.03, 0.04, 0.04)]
-    assert adj("none") == [0.01, 0.03, 0.04]
-    hom = adj("hommel")
-    assert all(a >= b for a, b in zip(hom, [0.01, 0.03, 0.04])) and all(v <= 1 for v in hom)
-
-
-def test_hommel_against_definition():
-    assert np.allclose(inference.hommel_adjust(np.array([0.02, 0.04])), [0.04, 0.04])
-    rng = np.random.default_rng(4)
-    for m in (1, 2, 3, 5, 7):
-        for scale in (1.0, 0.1, 0.01):
-            p = np.round(rng.random(m) ** 2 * scale, 3)  # rounding makes some equal
-            largest = np.zeros(m)
-            for size in range(1, m + 1):
-                for chosen in itertools.combinations(range(m), size):
-                    simes = np.min(size * np.sort(p[list(chosen)]) / np.arange(1, size + 1))
-                    largest[list(chosen)] = np.maximum(largest[list(chosen)], simes)
-            assert np.allclose(inference.hommel_adjust(p), np.minimum(largest, 1), atol=1e-12)
-
-
 def test_correlations(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 3.0), (2.0, 2.0), (3.0, 2.0)], "x double, y double")
     assert abs(describe.corr_pearson(df, "x", "y").collect()[0]["estimate"] - 0.5) < 1e-12

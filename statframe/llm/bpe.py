@@ -117,3 +117,42 @@ def merge_all(symbols: np.ndarray, lengths: np.ndarray, ranks: PairRanks,
         return np.zeros(0, np.int64), out_lengths
     owner = np.concatenate([o for o, _ in done])
     return np.concatenate([s for _, s in done])[np.argsort(owner, kind="stable")], out_lengths
+
+
+def merge_long(symbols: np.ndarray, sizes: np.ndarray, ranks: PairRanks, made: np.ndarray, piece: int = 64) -> np.ndarray:
+    """The tokens of one very long sequence, merged as many short ones at once.
+
+    ``sizes`` gives the symbols that each token stands for.  Pieces of fixed
+    length are merged first; a token boundary in the middle of a piece is most
+    likely one of the whole sequence, so the sequence is cut there and its parts
+    are merged.  A token sequence is right if each two neighbours, merged by
+    themselves, come out as they are.  Parts that meet in other tokens become
+    one and are merged anew, up to the whole sequence if need be.
+    """
+    def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = stops - starts
+        at = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        return merge_all(symbols[at], counts, ranks, made)
+
+    n = len(symbols)
+    starts = np.arange(0, n, piece)
+    tokens, counts = merged(starts, np.append(starts[1:], n))
+    middle = np.cumsum(counts) - counts + counts // 2
+    cuts = np.unique(np.concatenate(([0], (np.cumsum(sizes[tokens]) - sizes[tokens])[middle], [n])))
+    tokens, counts = merged(cuts[:-1], cuts[1:])
+    parts = np.split(tokens, np.cumsum(counts)[:-1])
+    while len(parts) > 1:
+        left, right = np.array([p[-1] for p in parts[:-1]]), np.array([p[0] for p in parts[1:]])
+        met, counts = merged(cuts[1:-1] - sizes[left], cuts[1:-1] + sizes[right])
+        first = np.cumsum(counts) - counts
+        holds = (counts == 2) & (met[first] == left) & (met[np.minimum(first + 1, len(met) - 1)] == right)
+        if holds.all():
+            break
+        stay = np.concatenate(([True], holds, [True]))
+        sources = np.flatnonzero(stay)  # each new part starts at the old part of this number
+        cuts, joined = cuts[stay], np.diff(sources) > 1
+        parts = [parts[k] for k in sources[:-1]]
+        tokens, counts = merged(cuts[:-1][joined], cuts[1:][joined])
+        for k, part in zip(np.flatnonzero(joined), np.split(tokens, np.cumsum(counts)[:-1])):
+            parts[k] = part
+    return np.concatenate(parts)

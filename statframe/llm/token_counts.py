@@ -3,7 +3,8 @@
 A text falls into pre-tokens (words with their leading space, numbers, marks,
 blanks), and merges never cross them.  A task collects the pre-tokens it has
 not met before as one ragged array, merges them all together, each by its own
-lowest-ranked pair per round, and counts the symbols that survive.
+lowest-ranked pair per round, and counts the symbols that survive.  A very long
+pre-token, as in texts written without blanks, is merged in parts.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.llm.bpe import PairRanks, Vocabulary, merge_all
+from statframe.llm.bpe import PairRanks, Vocabulary, merge_all, merge_long
 from statframe.llm.rows import map_text
 from statframe.sources.tables import read_table
 
@@ -26,22 +27,32 @@ PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{
               r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: A task forgets its pre-tokens when it holds this many.
 CACHE_SIZE = 1_000_000
+#: Pre-tokens of more bytes than this are merged in parts, and not remembered beyond their batch.
+LONG = 2_048
 
 
 def counter(words: Vocabulary) -> Callable[[pa.Array], list[pa.Array]]:
     """A function that counts the tokens of each text."""
     ranks = PairRanks(words.left, words.right)
+    sizes = np.fromiter(map(len, words.tokens), np.int64, len(words.tokens))
     find = regex.compile(PRE_TOKENS).findall
     special = regex.compile("|".join(map(regex.escape, sorted(words.special, key=len, reverse=True))) or r"(?!)")
     known: dict[str, int] = {}
 
-    def learn(new: list[str]) -> None:
+    def learn(new: list[str]) -> list[str]:
+        """Count the tokens of new pre-tokens; returns the very long ones."""
         if len(known) > CACHE_SIZE:
             known.clear()
         raw = [p.encode() for p in new]
+        for k in [k for k, word in enumerate(raw) if len(word) > LONG]:
+            symbols = words.byte_ids[np.frombuffer(raw[k], np.uint8)]
+            known[new[k]] = len(merge_long(symbols, sizes, ranks, words.made))
+        long = [p for p, word in zip(new, raw) if len(word) > LONG]
+        new, raw = [p for p, word in zip(new, raw) if len(word) <= LONG], [word for word in raw if len(word) <= LONG]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         symbols = words.byte_ids[np.frombuffer(b"".join(raw), np.uint8)]
         known.update(zip(new, merge_all(symbols, lengths, ranks, words.made)[1].tolist()))
+        return long
 
     def count(texts: pa.Array) -> list[pa.Array]:
         counts = []
@@ -54,10 +65,12 @@ def counter(words: Vocabulary) -> Callable[[pa.Array], list[pa.Array]]:
                 for part in parts[1:]:
                     found += find(part)
                 cut.append((len(parts) - 1, found))
-            every = set().union(*(found for _, found in cut))
+            every, long = set().union(*(found for _, found in cut)), []
             if len(known) > CACHE_SIZE or not every <= known.keys():
-                learn(list(every if len(known) > CACHE_SIZE else every - known.keys()))
+                long = learn(list(every if len(known) > CACHE_SIZE else every - known.keys()))
             counts += [marks + sum(map(known.__getitem__, found)) for marks, found in cut]
+            for word in long:
+                del known[word]
         return [pa.array(counts, pa.int64())]
 
     return count

@@ -2,7 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from statframe.operators import ordering
+from statframe.operators import ordering, ranking
 from statframe.operators.ranking import exact_quantiles, value_ranks, with_row_positions
 
 
@@ -86,3 +86,20 @@ def test_only_bracketed_values_are_kept(spark, monkeypatch):
     df = spark.range(100_000).select((F.xxhash64("id") / 2.0 ** 40).alias("v"))
     exact_quantiles(df, "v", [0.25, 0.5, 0.75], accuracy=1000).collect()
     assert len(kept) == 2 and kept[1] < 100_000 * 3 * 10 / 1000
+
+
+def test_values_of_a_large_group_stay_in_their_tasks(spark, monkeypatch):
+    """Per-group values go to the rows, so that no task gets a whole group; very many groups are joined by a shuffle."""
+    rows = spark.range(1000).selectExpr("CASE WHEN id % 10 > 0 THEN 'a' END AS g", "id").repartition(7)
+    groups = spark.createDataFrame([("a", 1), (None, 2)], "g string, k int").checkpoint()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table whose size is not known
+    try:
+        found = ranking.with_group_values(rows, groups, ["g"])
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().toString()
+        monkeypatch.setattr(ranking, "BROADCAST_GROUPS", 1)
+        shuffled = ranking.with_group_values(rows, groups, ["g"])
+        assert "SortMergeJoin" in shuffled._jdf.queryExecution().toString()
+        for table in (found, shuffled):
+            assert {(r.g, r.k): r["count"] for r in table.groupBy("g", "k").count().collect()} == {("a", 1): 900, (None, 2): 100}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

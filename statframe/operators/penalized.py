@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from statframe.operators import blocks
 from statframe.operators.models import Design, column_moments
 
-# Rows evaluated at once for all fits within a task.
-CHUNK_ROWS = 512
+# Rows evaluated at once for all fits within a task; few enough for a processor's cache, and for a product of as many twos.
+CHUNK_ROWS = 128
 
 
 @dataclass
@@ -56,21 +56,36 @@ def _fold_sums(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray, folds: int
 
 def _likelihood_sums(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray, theta: np.ndarray,
                      left_out: np.ndarray) -> np.ndarray:
-    """Per fit: held-out and training loss, gradient and upper half of the information, of the training rows."""
-    a, b = np.triu_indices(theta.shape[1])
-    out = np.zeros((len(theta), 2 + theta.shape[1] + len(a)))
-    for at in range(0, len(rows), CHUNK_ROWS):
-        part = rows[at:at + CHUNK_ROWS]
-        z, y = _standard(part[:, 2:], mean, scale), part[:, 1:2]
-        eta = z @ theta.T
-        tail = np.exp(-np.abs(eta))
-        loss = np.log1p(tail) + np.maximum(eta, 0) - y * eta
-        held = part[:, :1] == left_out
-        mu = np.where(eta >= 0, 1.0, tail) / (1 + tail)
-        out[:, 0] += np.where(held, loss, 0.0).sum(0)
-        out[:, 1] += np.where(held, 0.0, loss).sum(0)
-        out[:, 2:2 + theta.shape[1]] += np.where(held, 0.0, mu - y).T @ z
-        out[:, 2 + theta.shape[1]:] += np.where(held, 0.0, mu * (1 - mu)).T @ (z[:, a] * z[:, b])
+    """Per fit: held-out and training loss, gradient and upper half of the information, of the training rows.
+
+    Rows go fold by fold, so that a fit's held-out rows need no more than their
+    loss.  Whatever is linear in the predictor comes from sums of the columns.
+    """
+    terms = theta.shape[1]
+    a, b = np.triu_indices(terms)
+    out = np.zeros((len(theta), 2 + terms + len(a)))
+    for fold in np.unique(rows[:, 0]):
+        own = rows[rows[:, 0] == fold]
+        for held in (True, False):
+            fits = np.flatnonzero((left_out == fold) == held)
+            if not len(fits):
+                continue
+            sums, chosen = np.zeros((len(fits), out.shape[1])), theta[fits].T
+            for at in range(0, len(own), CHUNK_ROWS):
+                z, y = _standard(own[at:at + CHUNK_ROWS, 2:], mean, scale), own[at:at + CHUNK_ROWS, 1]
+                centred = (0.5 - y) @ z
+                eta = z @ chosen
+                size = np.abs(eta)
+                tail = np.exp(-size)
+                above = 1 + tail  # at most 2, so the product over a chunk stays finite
+                sums[:, 0 if held else 1] += np.log(above.prod(0)) + size.sum(0) / 2 + centred @ chosen
+                if held:
+                    continue
+                tail /= above  # the probability of the less likely response
+                sums[:, 2:2 + terms] += np.copysign(0.5 - tail, eta).T @ z + centred
+                tail *= 1 - tail
+                sums[:, 2 + terms:] += tail.T @ (z[:, a] * z[:, b])
+            out[fits] += sums
     return out.ravel()
 
 
@@ -141,8 +156,21 @@ def logistic_path(frame: DataFrame, design: Design, alpha: float = 1.0, penaltie
 
         a, b = np.triu_indices(p + 1)
 
-        def settle(training_set: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Coefficients and held-out loss of the fits of each training set (0: all rows) at every penalty."""
+        def without_each_fold(theta: np.ndarray) -> np.ndarray:
+            """What a pass returns for all fits that leave out a fold, if they share the coefficients of each penalty."""
+            fits = len(theta)
+            sums = blocks.add_up(packed, p + 2, lambda rows: np.concatenate(
+                [_likelihood_sums(rows[rows[:, 0] == k], mean, scale, theta, np.full(fits, -1)) for k in range(folds)]),
+                folds * fits * (2 + p + 1 + len(a))).reshape(folds, fits, -1)
+            others = sums.sum(0) - sums
+            others[:, :, 0] = sums[:, :, 1]
+            return others[usable[1:] - 1].reshape(-1, sums.shape[2])
+
+        def settle(training_set: np.ndarray, theta: np.ndarray, shared: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+            """Coefficients and held-out loss of the fits of each training set (0: all rows) at every penalty.
+
+            ``shared`` holds the sums at ``theta``, if they are known.
+            """
             which, lam = np.repeat(training_set, len(penalties)), np.tile(penalties, len(training_set))[:, None]
             m, s = size[which], spread[which]
             l1 = np.where(s > 0, lam * alpha * s, np.inf)
@@ -152,14 +180,17 @@ def logistic_path(frame: DataFrame, design: Design, alpha: float = 1.0, penaltie
             def price(fit: np.ndarray, theta: np.ndarray) -> np.ndarray:
                 return (np.where(theta != 0, l1[fit], 0) * np.abs(theta) + l2[fit] * theta ** 2 / 2).sum(1)
 
-            theta = np.where(np.isinf(l1), 0.0, theta)
+            if (theta[np.isinf(l1)] != 0).any():  # a column is constant in some training set
+                theta, shared = np.where(np.isinf(l1), 0.0, theta), None
             step, promised = np.zeros_like(theta), np.zeros(len(which))
             held, goal, length = np.zeros(len(which)), np.full(len(which), np.inf), np.ones(len(which))
             todo = np.arange(len(which))
             for _ in range(max_steps):
                 tried = theta[todo] + length[todo, None] * step[todo]
-                sums = blocks.add_up(packed, p + 2, lambda rows: _likelihood_sums(rows, mean, scale, tried, which[todo] - 1),
-                                     len(todo) * (2 + p + 1 + len(a))).reshape(len(todo), -1)
+                sums = shared if shared is not None else blocks.add_up(
+                    packed, p + 2, lambda rows: _likelihood_sums(rows, mean, scale, tried, which[todo] - 1),
+                    len(todo) * (2 + p + 1 + len(a))).reshape(len(todo), -1)
+                shared = None
                 reached = sums[:, 1] / m[todo] + price(todo, tried)
                 better = reached <= goal[todo] + 1e-4 * length[todo] * promised[todo] + 1e-13 * np.abs(reached)
                 length[todo[~better]] /= 2
@@ -181,7 +212,8 @@ def logistic_path(frame: DataFrame, design: Design, alpha: float = 1.0, penaltie
         start[:, 0] = np.log(ones[0] / (n - ones[0]))
         final, _ = settle(usable[:1], start)
         # Leaving out a fold changes little, so its fits start from those of all rows.
-        held = settle(usable[1:], np.tile(final, (len(usable) - 1, 1)))[1] if len(usable) > 1 else np.zeros(0)
+        held = (settle(usable[1:], np.tile(final, (len(usable) - 1, 1)), without_each_fold(final))[1]
+                if len(usable) > 1 else np.zeros(0))
     finally:
         packed.unpersist()
 

@@ -83,3 +83,18 @@ def test_separable_rows_and_one_sided_folds(spark):
     for wrong in (frame.where("_y = 1"), frame.where("false"), frame.withColumn("_y", F.lit(2.0))):
         with pytest.raises(ValueError, match="logistic"):
             penalized.logistic_path(wrong, design)
+
+
+def test_likelihood_sums_equal_their_definition():
+    """Loss, gradient and information per fit, with far-out predictors and held-out folds."""
+    rng = np.random.default_rng(5)
+    rows = np.column_stack((rng.integers(0, 3, 700), rng.integers(0, 2, 700), rng.normal(size=(700, 2)) * [1, 40]))
+    theta, left_out = rng.normal(size=(8, 3)) * 3, np.array([-1, -1, 0, 0, 1, 1, 2, 2])
+    got = penalized._likelihood_sums(rows, np.zeros(2), np.ones(2), theta, left_out).reshape(8, -1)
+    z, a, b = np.column_stack((np.ones(700), rows[:, 2:])), *np.triu_indices(3)
+    for fit, fold, sums in zip(theta, left_out, got):
+        eta, held = z @ fit, rows[:, 0] == fold
+        loss, mu = np.logaddexp(0, eta) - rows[:, 1] * eta, np.exp(-np.logaddexp(0, -eta))
+        weight = (mu * np.exp(-np.logaddexp(0, eta)))[~held]
+        expected = np.r_[loss[held].sum(), loss[~held].sum(), (mu - rows[:, 1])[~held] @ z[~held], weight @ (z[:, a] * z[:, b])[~held]]
+        assert np.allclose(sums, expected, rtol=1e-11, atol=1e-9)

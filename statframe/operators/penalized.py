@@ -151,6 +151,7 @@ def logistic_path(frame: DataFrame, design: Design, alpha: float = 1.0, penaltie
         if penalties is None:
             pull = np.abs(total[2] - total[0] * ones[0] / n)[1:] / n
             largest = float((pull / np.where(spread[0, 1:] > 0, spread[0, 1:], np.inf)).max(initial=0)) / max(alpha, 1e-3)
+            largest *= 1 + 1e-10  # so that rounding leaves no coefficient at the largest penalty
             penalties = max(largest, 1e-12) * (1e-4 if n > p else 1e-2) ** np.linspace(0, 1, n_penalties)
         penalties = np.asarray(penalties, float)
 

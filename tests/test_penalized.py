@@ -98,3 +98,12 @@ def test_likelihood_sums_equal_their_definition():
         weight = (mu * np.exp(-np.logaddexp(0, eta)))[~held]
         expected = np.r_[loss[held].sum(), loss[~held].sum(), (mu - rows[:, 1])[~held] @ z[~held], weight @ (z[:, a] * z[:, b])[~held]]
         assert np.allclose(sums, expected, rtol=1e-11, atol=1e-9)
+
+
+def test_largest_penalty_leaves_only_the_intercept(spark):
+    for seed in range(3):
+        rng = np.random.default_rng(seed)
+        rows = [(float(y), float(x), float(z)) for y, x, z in zip(rng.integers(0, 2, 90), rng.normal(size=90), rng.normal(size=90))]
+        frame, design = models.model_frame(spark.createDataFrame(rows * 2, "y double, x double, z double"), "y", ["x", "z"])
+        path = penalized.logistic_path(frame, design, n_penalties=3)
+        assert (path.estimates[0, 1:] == 0).all() and (path.estimates[1, 1:] != 0).any()

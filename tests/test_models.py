@@ -191,3 +191,30 @@ def test_quantile_points_of_each_model(spark, data_root):
         assert np.allclose(part["theoretical"], -part["theoretical"][::-1].to_numpy(), atol=1e-9)
         if model == "anova":
             assert np.allclose(part["sample"], np.sort(rows["std_residual"]))
+
+
+def test_residual_points_compute_each_value_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(0, 1000, 1, 4).selectExpr("double((id * 7919) % 1000) AS r").mapInArrow(count, "r double")
+    points = modeling.qq_points(df, "r").orderBy("i").collect()
+    assert [p["sample"] for p in points] == list(map(float, range(1000)))
+    assert computed.value == 1000
+
+
+def test_diagnostics_of_a_full_factorial_design(spark):
+    df = spark.range(400).selectExpr("double(id % 7 + id % 5 * id % 3) AS y", "concat('g', id % 5) AS g", "concat('h', id % 4) AS h")
+    frame, design = models.model_frame(df, "y", ["g", "h", ("g", "h")], ["g"])
+    fit = models.fit_linear(frame, design)
+    rows = models.diagnostics(frame, fit, design, ["g"])
+    data = df.toPandas()
+    cells = data.groupby(["g", "h"])["y"]
+    expected = sorted(zip(data["g"], cells.transform("mean"), 1 / cells.transform("size")))
+    found = sorted((r["g"], r["fitted"], r["leverage"]) for r in rows.collect())
+    assert [r[0] for r in found] == [r[0] for r in expected]
+    assert np.allclose([r[1:] for r in found], [r[1:] for r in expected])

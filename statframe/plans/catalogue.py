record_revisions: compare only rows of ids that occur more than once

Symptom: The job shuffled more than five times its input to find the few records that were revised.
Evidence: Every submission was shuffled whole to drop copies, then again with the least and greatest value of each column, though an id with a single row cannot have a revision.
Fix: A first pass counts rows per id, reading only that column, and only rows of repeated ids are compared; where those are most of the table, all rows are compared as before.
Effect: at 1 GB of input CPU 574 -> 290 s, shuffle 5.15 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.03 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB; at 6 GB of input CPU 2306 -> 1006 s, shuffle 30.95 -> 11.89 GB, spill 0.00 -> 0.96 GB, read 5.66 -> 6.18 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 436 -> 705 MB; with hot keys, at 1 GB of input CPU 500 -> 269 s, shuffle 5.14 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.03 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 369 -> 168 MB.

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.names import changed_names
 from statframe.functions.rules import label_by_rules, rules_from_table
 from statframe.operators import describe, prep
+from statframe.operators.ranking import with_group_values
 from statframe.plans.common import CATALOGUE_CLEANING, cleaned, log, prepared, with_log_mass, write_and_read
-from statframe.session import output_path
+from statframe.session import ensure_checkpoint_dir, output_path
 from statframe.sources import csv, tables
 from statframe.sources.tables import LANDINGS_COLUMNS
 
@@ -254,10 +255,21 @@ def record_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A field changed if its versions hold two different values, or a value and
     a null.  Min/max/count are combinable, so one partially aggregated shuffle
-    on id suffices after removing exact repeats.
+    on id suffices after removing exact repeats.  An id with a single row has no
+    revision, so a first pass over the ids alone tells which rows to compare.
     """
     l = tables.landings(spark, data_dir)
-    versions = l.dropDuplicates()
+    ensure_checkpoint_dir(spark)
+    seen = Observation()
+    ids = l.groupBy("id").agg(F.count(F.lit(1)).alias("n")).observe(
+        seen, F.sum("n").alias("rows"), F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated"))
+    repeated = ids.filter("n > 1").select("id").checkpoint()
+    # Where most rows belong to repeated ids, picking them out costs more than it saves.
+    if (seen.get["repeated"] or 0) <= (seen.get["rows"] or 0) / 2:
+        rows = with_group_values(l, repeated, ["id"])
+    else:
+        rows = l
+    versions = rows.dropDuplicates()
     others = sorted(c for c in LANDINGS_COLUMNS if c != "submitted_at")
     aggs = [F.count(F.lit(1)).alias("n_versions"), F.min("submitted_at").alias("first_submitted"),
             F.max("submitted_at").alias("last_submitted")]

@@ -57,10 +57,7 @@ def moving_average(df: DataFrame, order: list[Column], value: str, window: int =
     pos = with_row_positions(df, order, "_pos").withColumn("_pos", F.col("_pos") - 1)
     blk = F.floor(F.col("_pos") / F.lit(block_rows)).cast("long")
     off = F.col("_pos") - blk * F.lit(block_rows)
-    targets = F.array_compact(F.array(
-        blk,
-        F.when(off < F.lit(ahead), blk - 1),
-        F.when(off >= F.lit(block_rows - behind), blk + 1)))
+    targets = F.sequence(blk - (off < ahead).cast("long"), blk + (off >= block_rows - behind).cast("long"))
     copies = pos.withColumn("_home", blk).withColumn("_blk", F.explode(targets)).filter(F.col("_blk") >= 0)
     w = Window.partitionBy("_blk").orderBy("_pos").rowsBetween(-behind, ahead)
     v = F.col(value)
